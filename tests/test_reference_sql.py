@@ -1,0 +1,19 @@
+"""Every job that ships reference SQL returns the same rows as that SQL."""
+
+import pytest
+
+from conftest import sf_dir
+from compare import assert_same_rows, duck_rows, spark_rows
+from signoff import runs
+from signoff.sql import all_reference_sql
+
+CASES = sorted(all_reference_sql())
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_matches_reference_sql(spark, duck_sf001, name):
+    df = getattr(runs, name)(spark, sf_dir("sf0.01"))
+    expected = duck_rows(duck_sf001, all_reference_sql()[name])
+    actual = spark_rows(df)
+    assert len(df.columns) == len(duck_sf001.execute(all_reference_sql()[name]).description)
+    assert_same_rows(actual, expected, name)
