@@ -196,8 +196,13 @@ def rejection_report(
     documents: DataFrame,
     policy: RejectionPolicy = REJECTION,
     ordered: bool = True,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The rejection report (12 columns), ordered by raw scheduled start, NULLs last."""
+    """The rejection report (12 columns), ordered by raw scheduled start, NULLs last.
+
+    ``carry`` appends request columns (under a ``request_`` prefix) so
+    roll-ups can group report rows by the request row they came from.
+    """
     scoped = rejection_scope(requests, policy)
     notices = latest_allowed_notice(documents, policy).select("pr_id", F.col("notice").alias("_notice"))
     directory = directory_by_account(workers).select(
@@ -219,6 +224,7 @@ def rejection_report(
         C.format_timestamp("scheduled_start_date_time").alias("scheduled_start_date"),
         C.format_timestamp("scheduled_end_date_time").alias("scheduled_end_date"),
         F.col("_notice").alias("rejection_notice"),
+        *[F.col(c).alias(f"request_{c}") for c in carry],
     )
 
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signoff.operators import checks, directory, history, scope
-from signoff.plans import reports
-from signoff.sources.tables import read_table, table_path
+from signoff.operators import checks, directory, hierarchy, history, quality, scope
+from signoff.plans import reports, rollups
+from signoff.sources.tables import TABLE_NAMES, read_table, table_path
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -160,3 +160,169 @@ def rejection_report(spark: SparkSession, base: str) -> DataFrame:
     return reports.rejection_report(
         _t(spark, base, "pull_requests"), _t(spark, base, "workers"), _t(spark, base, "work_documents")
     )
+
+
+# Data quality
+
+
+def orphan_child_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Child rows whose request key matches no request."""
+    pr, tk, wd, wt = (_t(spark, base, n) for n in ("pull_requests", "related_tickets", "work_documents", "work_tasks"))
+    return quality.orphan_child_rows(pr, tk, wd, wt)
+
+
+def request_child_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per request: tickets, documents, tasks and the naive join size."""
+    pr, tk, wd, wt = (_t(spark, base, n) for n in ("pull_requests", "related_tickets", "work_documents", "work_tasks"))
+    return quality.request_child_counts(pr, tk, wd, wt)
+
+
+def invalid_schedule_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Request windows that are missing or end before they start."""
+    return quality.invalid_schedule_windows(_t(spark, base, "pull_requests"))
+
+
+def documents_before_submission(spark: SparkSession, base: str) -> DataFrame:
+    """Documents dated before their request was submitted."""
+    return quality.documents_before_submission(_t(spark, base, "pull_requests"), _t(spark, base, "work_documents"))
+
+
+def account_case_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts written in several spellings across the tables."""
+    return quality.account_case_variants(
+        _t(spark, base, "workers"), _t(spark, base, "pull_requests"), _t(spark, base, "work_tasks"),
+        _t(spark, base, "work_documents"),
+    )
+
+
+def near_miss_values(spark: SparkSession, base: str) -> DataFrame:
+    """Values that miss the audit vocabulary only by case or blanks."""
+    names = ("pull_requests", "related_tickets", "work_documents", "work_tasks")
+    return quality.near_miss_values({n: _t(spark, base, n) for n in names})
+
+
+def attachment_presence(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: whether and how many attachment slots hold a file."""
+    return quality.attachment_presence(_t(spark, base, "work_documents"))
+
+
+def failing_evidence_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Evidence documents that fail their check on their own, with the reason."""
+    return quality.failing_evidence_documents(_t(spark, base, "work_documents"))
+
+
+def approval_wording_near_misses(spark: SparkSession, base: str) -> DataFrame:
+    """Client approvals whose wording nearly matches the required phrase."""
+    return quality.approval_wording_near_misses(_t(spark, base, "work_documents"))
+
+
+def evidence_first_arrival(spark: SparkSession, base: str) -> DataFrame:
+    """Per request: when each kind of evidence first passed its check."""
+    return quality.evidence_first_arrival(_t(spark, base, "work_documents"))
+
+
+def change_table_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Row counts, missing keys and repeated rows per change table."""
+    return quality.change_table_profile({n: _t(spark, base, n) for n in TABLE_NAMES})
+
+
+# Roll-ups
+
+
+def _approval(spark: SparkSession, base: str, **kw) -> DataFrame:
+    return reports.approval_readiness_report(
+        *(_t(spark, base, n) for n in ("pull_requests", "workers", "related_tickets", "work_documents", "work_tasks")),
+        **kw,
+    )
+
+
+def _rejection(spark: SparkSession, base: str, **kw) -> DataFrame:
+    return reports.rejection_report(
+        _t(spark, base, "pull_requests"), _t(spark, base, "workers"), _t(spark, base, "work_documents"), **kw
+    )
+
+
+def readiness_gap_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Approval report rows per organisation, check and status."""
+    return rollups.readiness_gap_summary(_approval(spark, base))
+
+
+def approval_ready_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Requests whose every approval report row is ready."""
+    return rollups.approval_ready_requests(_approval(spark, base))
+
+
+def approval_report_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Requests on several approval report rows, and why."""
+    return rollups.approval_report_repeats(_approval(spark, base))
+
+
+def rejections_by_manager(spark: SparkSession, base: str) -> DataFrame:
+    """Rejection report rows per author's manager."""
+    return rollups.rejections_by_manager(_rejection(spark, base, ordered=False))
+
+
+def monthly_rejections_by_org(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected and reported requests per month and organisation."""
+    carried = _rejection(spark, base, ordered=False, carry=("submit_date_time", "author_support_organization"))
+    return rollups.monthly_rejections_by_org(_t(spark, base, "pull_requests"), carried)
+
+
+def rejection_rate_by_group(spark: SparkSession, base: str) -> DataFrame:
+    """Share of decided requests rejected, per support group."""
+    return rollups.rejection_rate_by_group(_t(spark, base, "pull_requests"))
+
+
+def reviewer_workload(spark: SparkSession, base: str) -> DataFrame:
+    """Tasks held, closed and passed per reviewer."""
+    return rollups.reviewer_workload(_t(spark, base, "work_tasks"))
+
+
+def notice_submitter_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Rejection notices per submitter, and whether the report accepts them."""
+    return rollups.notice_submitter_activity(_t(spark, base, "work_documents"))
+
+
+def review_turnaround_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median and 90th percentile hours to close each kind of review."""
+    return rollups.review_turnaround_percentiles(_t(spark, base, "pull_requests"), _t(spark, base, "work_tasks"))
+
+
+def approx_authors_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct authors per month and organisation."""
+    return rollups.approx_authors_by_month(_t(spark, base, "pull_requests"))
+
+
+def busiest_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty requests with the most work documents."""
+    return rollups.busiest_requests(_t(spark, base, "work_documents"), _t(spark, base, "work_tasks"))
+
+
+def scope_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Requests and rows left after each scope condition of both reports."""
+    return rollups.scope_funnel(spark, _t(spark, base, "pull_requests"), _t(spark, base, "related_tickets"))
+
+
+def rejections_missing_from_report(spark: SparkSession, base: str) -> DataFrame:
+    """In-scope rejected requests the rejection report leaves out, and why."""
+    return rollups.rejections_missing_from_report(_t(spark, base, "pull_requests"), _t(spark, base, "work_documents"))
+
+
+def audit_sample_by_org(spark: SparkSession, base: str, n: int = 25, seed: int = 7) -> DataFrame:
+    """A seeded random sample of up to ``n`` approval report rows per organisation."""
+    return rollups.audit_sample_by_org(_approval(spark, base, with_row_key=True), n=n, seed=seed)
+
+
+# Hierarchy
+
+
+def management_chain(spark: SparkSession, base: str) -> DataFrame:
+    """Each worker's chain to the top: depth, last record, and how it ends."""
+    return hierarchy.management_chain(_t(spark, base, "workers"))
+
+
+def readiness_by_management_chain(spark: SparkSession, base: str) -> DataFrame:
+    """Approval readiness rolled up every level of management."""
+    return hierarchy.readiness_by_management_chain(
+        _approval(spark, base), _t(spark, base, "workers"), rollups.all_checks_ok()
+    )
