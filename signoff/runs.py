@@ -7,11 +7,17 @@ validates their schemas, and returns the job's result as a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from signoff.operators import checks, directory, hierarchy, history, quality, scope
-from signoff.plans import reports, rollups
-from signoff.sources.tables import TABLE_NAMES, read_table, table_path
+from signoff.plans import jobs, reports, rollups
+from signoff.session import stable_name, work_root
+from signoff.sources import ingest
+from signoff.sources.tables import TABLE_NAMES, load_change_tables, read_table, table_path
+from signoff.streaming import jobs as stream_jobs
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -326,3 +332,78 @@ def readiness_by_management_chain(spark: SparkSession, base: str) -> DataFrame:
     return hierarchy.readiness_by_management_chain(
         _approval(spark, base), _t(spark, base, "workers"), rollups.all_checks_ok()
     )
+
+
+# Jobs that write tables
+
+
+def change_tables_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Load the five change extracts in ``base`` into tables under the session's work folder."""
+    target = os.path.join(work_root(spark), "ingest", stable_name(os.path.abspath(base)))
+    return ingest.ingest_change_tables(spark, base, target)
+
+
+def audit_reports_run(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+    """Publish both reports over the tables in ``base`` as one run (rerunning replaces it)."""
+    output = os.path.join(work_root(spark), "reports")
+    tables = load_change_tables(spark, base)
+    return jobs.publish_reports(spark, tables, output, run_id or stable_name(os.path.abspath(base)))
+
+
+def readiness_history_append(spark: SparkSession, base: str, run_date: dt.date | None = None) -> DataFrame:
+    """Add today's (or ``run_date``'s) approval readiness report to the history table."""
+    history = os.path.join(work_root(spark), "readiness_history", stable_name(os.path.abspath(base)))
+    tables = load_change_tables(spark, base)
+    return jobs.append_readiness_history(spark, tables, history, run_date or dt.datetime.now(dt.timezone.utc).date())
+
+
+# Streams: each processes every file present, then returns its written table.
+
+
+def _stream_root(spark: SparkSession, job: str, base: str) -> str:
+    return os.path.join(work_root(spark), "streams", job, stable_name(os.path.abspath(base)))
+
+
+def _sources(base: str) -> dict[str, str]:
+    return {n: table_path(base, n) for n in TABLE_NAMES}
+
+
+def _view_job(job: str, make, columns):
+    def run(spark: SparkSession, base: str) -> DataFrame:
+        view = make(spark, _sources(base), _stream_root(spark, job, base))
+        view.run_available()
+        return view.current(list(columns))
+
+    run.__name__ = job
+    run.__doc__ = make.__doc__
+    return run
+
+
+def work_documents_stream_load(spark: SparkSession, base: str) -> DataFrame:
+    """Append the work document files in ``base`` to a document table, exactly once each."""
+    return stream_jobs.stream_load_documents(
+        spark, table_path(base, "work_documents"), _stream_root(spark, "work_documents_stream_load", base)
+    )
+
+
+latest_notice_stream = _view_job("latest_notice_stream", stream_jobs.latest_notice_view, history.NOTICE_COLUMNS)
+document_checklist_stream = _view_job(
+    "document_checklist_stream",
+    stream_jobs.document_checklist_view,
+    ("pr_id", "impact", *checks.DOCUMENT_CHECKS),
+)
+task_checklist_stream = _view_job(
+    "task_checklist_stream", stream_jobs.task_checklist_view, ("pr_id", "author_id", "impact", *checks.TASK_CHECKS)
+)
+request_snapshot_stream_dedup = _view_job(
+    "request_snapshot_stream_dedup", stream_jobs.snapshot_dedup_view, (*scope.REQUEST_COLUMNS, "copies")
+)
+rejection_report_stream = _view_job(
+    "rejection_report_stream", stream_jobs.rejection_report_view, reports.REJECTION_REPORT_COLUMNS
+)
+hourly_notice_counts_stream = _view_job(
+    "hourly_notice_counts_stream", stream_jobs.hourly_notice_view, ("hour_start", "notices", "requests")
+)
+approval_readiness_incremental = _view_job(
+    "approval_readiness_incremental", stream_jobs.approval_readiness_view, reports.APPROVAL_REPORT_COLUMNS
+)

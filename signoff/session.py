@@ -40,8 +40,9 @@ def build_session(app_name: str = "signoff", master: str | None = None, **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, registered with the SparkContext.
 
-    Reads ``spark.checkpoint.dir``; raises when the session names none, because
-    a reliable checkpoint needs storage every executor can reach.
+    Reads ``spark.checkpoint.dir``. When the session names none, checkpoints
+    go under the session's warehouse folder, the other shared location a
+    session names; a reliable checkpoint needs storage every executor reaches.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -49,22 +50,32 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared folder to checkpoint into"
-        )
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/signoff/checkpoints"
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs when the caller gives none: the checkpoint folder's ``signoff`` area."""
+    """Shared folder for job outputs when the caller gives none.
+
+    The ``signoff`` area of the session's checkpoint folder, or of its
+    warehouse folder when no checkpoint folder is named. Both are settings of
+    the session, pointing at storage the whole cluster shares.
+    """
     conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
-    root = conf or checkpoint_root(spark)
+    root = conf or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/") + "/signoff"
 
 
+def stable_name(*parts: str) -> str:
+    """A short, stable folder name for a job's output, derived from its inputs."""
+    import hashlib
+
+    return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
+
+
 def fresh_path(root: str, prefix: str) -> str:
     """A new, unused sub-path under ``root`` for one run's scratch output."""
     return os.path.join(root, f"{prefix}-{uuid.uuid4().hex[:12]}")

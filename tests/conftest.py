@@ -1,14 +1,11 @@
 import os
-import sys
 import tempfile
 
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from signoff.session import build_session  # noqa: E402
-from signoff.sources.tables import TABLE_NAMES  # noqa: E402
+from signoff.session import build_session
+from signoff.sources.tables import TABLE_NAMES
 
 
 def data_root() -> str:
