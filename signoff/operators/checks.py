@@ -8,12 +8,13 @@ documents collapses to one row per map task in the partial aggregate.
 
 Document checks become one boolean per request (``bool_or``). Review checks
 must also hold "assignee differs from the author", which depends on the
-requesting row. Instead of joining tasks to authors, each review check keeps
-the smallest and largest qualifying assignee per request: when they differ,
-two distinct reviewers qualify and any non-NULL author has an independent
-one; when they are equal, the check passes exactly when the author differs
-from that one reviewer. Both are algebraic aggregates, so the plan stays a
-partial + final hash aggregate followed by a one-to-one join.
+requesting row. Instead of joining tasks to authors, each review check is
+counted twice: qualifying tasks with an assignee per request, and
+qualifying tasks per (request, assignee). The author's own count is then a
+one-to-one lookup on (request, author), and an independent review exists
+exactly when the first count exceeds the second. All aggregates are
+fixed-width counts, so the plan stays a partial + final hash aggregate
+followed by one-to-one joins.
 """
 
 from __future__ import annotations
@@ -70,19 +71,28 @@ def document_flags(documents: DataFrame, policy: ApprovalPolicy = APPROVAL, chec
     return documents.groupBy("pr_id").agg(*[F.bool_or(conds[c]).alias(c) for c in checks])
 
 
-def task_reviewers(tasks: DataFrame, policy: ApprovalPolicy = APPROVAL, checks=TASK_CHECKS) -> DataFrame:
-    """One row per request key with the least and greatest qualifying assignee per review check."""
+def task_counts(tasks: DataFrame, policy: ApprovalPolicy = APPROVAL, checks=TASK_CHECKS) -> DataFrame:
+    """One row per request key: qualifying tasks that have an assignee, per review check."""
     conds = task_conditions(policy)
-    aggs = []
-    for c in checks:
-        qualifying = F.when(conds[c], F.col("assignee_id"))
-        aggs += [F.min(qualifying).alias(f"{c}_lo"), F.max(qualifying).alias(f"{c}_hi")]
-    return tasks.groupBy(F.col("parent_id").alias("pr_id")).agg(*aggs)
+    assigned = F.col("assignee_id").isNotNull()
+    return tasks.groupBy(F.col("parent_id").alias("pr_id")).agg(
+        *[F.count_if(conds[c] & assigned).alias(f"{c}_n") for c in checks]
+    )
+
+
+def task_counts_by_assignee(tasks: DataFrame, policy: ApprovalPolicy = APPROVAL, checks=TASK_CHECKS) -> DataFrame:
+    """One row per (request key, assignee): qualifying tasks per review check."""
+    conds = task_conditions(policy)
+    return (
+        tasks.filter(F.col("assignee_id").isNotNull())
+        .groupBy(F.col("parent_id").alias("_own_pr"), F.col("assignee_id").alias("_own_assignee"))
+        .agg(*[F.count_if(conds[c]).alias(f"{c}_own") for c in checks])
+    )
 
 
-def independent_review(author: Column, lo: Column, hi: Column) -> Column:
-    """True when some qualifying reviewer differs from the author (both non-NULL, exact compare)."""
-    return _true(author.isNotNull() & lo.isNotNull() & ((lo != hi) | (author != lo)))
+def independent_review(author: Column, qualifying: Column, by_author: Column) -> Column:
+    """True when some qualifying task's assignee differs from the author (both non-NULL, exact compare)."""
+    return _true(author.isNotNull() & (F.coalesce(qualifying, F.lit(0)) > F.coalesce(by_author, F.lit(0))))
 
 
 def attach_documents(requests: DataFrame, flags: DataFrame) -> DataFrame:
@@ -90,9 +100,15 @@ def attach_documents(requests: DataFrame, flags: DataFrame) -> DataFrame:
     return requests.join(flags, "pr_id", "left")
 
 
-def attach_tasks(requests: DataFrame, reviewers: DataFrame) -> DataFrame:
-    """Left join per-request reviewer bounds, keeping requests that have no tasks."""
-    return requests.join(reviewers, "pr_id", "left")
+def attach_tasks(
+    requests: DataFrame, tasks: DataFrame, policy: ApprovalPolicy = APPROVAL, checks=TASK_CHECKS,
+    author: str = "author_id",
+) -> DataFrame:
+    """Left join per-request task counts and the author's own counts, keeping requests without tasks."""
+    counted = requests.join(task_counts(tasks, policy, checks), "pr_id", "left")
+    own = task_counts_by_assignee(tasks, policy, checks)
+    on = (F.col("pr_id") == F.col("_own_pr")) & (F.col(author) == F.col("_own_assignee"))
+    return counted.join(own, on, "left").drop("_own_pr", "_own_assignee")
 
 
 def document_statuses(policy: ApprovalPolicy = APPROVAL, checks=DOCUMENT_CHECKS) -> dict[str, Column]:
@@ -106,11 +122,11 @@ def document_statuses(policy: ApprovalPolicy = APPROVAL, checks=DOCUMENT_CHECKS)
 
 
 def task_statuses(policy: ApprovalPolicy = APPROVAL, checks=TASK_CHECKS, author: str = "author_id") -> dict[str, Column]:
-    """Status columns from joined reviewer bounds; waivers apply after the join."""
+    """Status columns from joined task counts; waivers apply after the join."""
     waived = F.col("impact") == F.lit(policy.tasks.waived_impact)
     out = {}
     for c in checks:
-        ok = independent_review(F.col(author), F.col(f"{c}_lo"), F.col(f"{c}_hi"))
+        ok = independent_review(F.col(author), F.col(f"{c}_n"), F.col(f"{c}_own"))
         out[c] = C.waivable_status(ok, waived) if c == "co_driver" else C.status_of(ok)
     return out
 
@@ -126,9 +142,8 @@ def checklist_rollup(requests: DataFrame, documents: DataFrame, keys, checks, po
 def review_rollup(requests: DataFrame, tasks: DataFrame, keys, checks, policy: ApprovalPolicy = APPROVAL):
     """Distinct request keys with one status column per review check."""
     base = requests.select(*keys).distinct()
-    bounds = task_reviewers(tasks, policy, checks)
     statuses = task_statuses(policy, checks)
-    return attach_tasks(base, bounds).select(*keys, *[statuses[c].alias(c) for c in checks])
+    return attach_tasks(base, tasks, policy, checks).select(*keys, *[statuses[c].alias(c) for c in checks])
 
 
 def work_instruction_check(requests, documents, policy: ApprovalPolicy = APPROVAL):

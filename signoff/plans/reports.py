@@ -13,8 +13,10 @@ notices.
 
 Plan shape (approval readiness): scoped distinct requests, semi-joined to
 qualifying ticket links, then left-joined one-to-one to (a) distinct
-(account, manager account) pairs, (b) per-request document flags and
-(c) per-request reviewer bounds. Nothing multiplies children by each other.
+(account, manager account) pairs, (b) per-request document flags,
+(c) per-request review counts and (d) the author's own review counts.
+Nothing multiplies children by each other, and every aggregate is a hash
+aggregate.
 """
 
 from __future__ import annotations
@@ -158,7 +160,7 @@ def approval_readiness_report(
     base = readiness_base(requests, tickets, policy)
     joined = lookup_account(base, author_managers(workers))
     joined = K.attach_documents(joined, K.document_flags(documents, policy))
-    joined = K.attach_tasks(joined, K.task_reviewers(tasks, policy))
+    joined = K.attach_tasks(joined, tasks, policy)
     docs = K.document_statuses(policy)
     revs = K.task_statuses(policy)
     sentinel = policy.sentinel
