@@ -2,18 +2,27 @@
 
 import pytest
 
-from conftest import sf_dir
+from conftest import duck_for, sf_dir
 from compare import assert_same_rows, duck_rows, spark_rows
 from signoff import runs
 from signoff.sql import all_reference_sql
 
 CASES = sorted(all_reference_sql())
+_DUCKS = {}
 
 
+def _duck(folder):
+    if folder not in _DUCKS:
+        _DUCKS[folder] = duck_for(sf_dir(folder))
+    return _DUCKS[folder]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, duck_sf001, name):
-    df = getattr(runs, name)(spark, sf_dir("sf0.01"))
-    expected = duck_rows(duck_sf001, all_reference_sql()[name])
-    actual = spark_rows(df)
-    assert len(df.columns) == len(duck_sf001.execute(all_reference_sql()[name]).description)
-    assert_same_rows(actual, expected, name)
+def test_matches_reference_sql(spark, name, folder):
+    sql = all_reference_sql()[name]
+    con = _duck(folder)
+    df = getattr(runs, name)(spark, sf_dir(folder))
+    expected = duck_rows(con, sql)
+    assert len(df.columns) == len(con.execute(sql).description)
+    assert_same_rows(spark_rows(df), expected, f"{name}@{folder}")
