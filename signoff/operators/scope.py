@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signoff.functions import columns as C
@@ -124,6 +124,33 @@ def distinct_request_snapshots(requests: DataFrame) -> DataFrame:
     return requests.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).select(*cols, "copies")
 
 
+def request_current_snapshot(requests: DataFrame) -> DataFrame:
+    """One current row per request: its latest distinct snapshot, and how many distinct snapshots it had.
+
+    The latest snapshot has the greatest submission time; remaining ties go
+    to the greatest scheduled window, then to the other columns in order, so
+    the choice is deterministic. Copies are removed first, and the
+    row-number limit is applied per partition before the shuffle, so a
+    request with very many snapshots never reaches one task whole.
+    """
+    cols = list(REQUEST_COLUMNS)
+    snapshots = requests.select(*cols).distinct()
+    order = [
+        F.desc_nulls_last("submit_date_time"),
+        F.desc_nulls_last("scheduled_end_date_time"),
+        F.desc_nulls_last("scheduled_start_date_time"),
+        *[F.asc_nulls_last(c) for c in cols if c not in ("pr_id", "submit_date_time", "scheduled_end_date_time",
+                                                          "scheduled_start_date_time")],
+    ]
+    latest = (
+        snapshots.withColumn("_n", F.row_number().over(Window.partitionBy("pr_id").orderBy(*order)))
+        .filter(F.col("_n") == 1)
+        .drop("_n")
+    )
+    counts = snapshots.groupBy("pr_id").agg(F.count(F.lit(1)).alias("snapshots"))
+    return latest.join(counts, "pr_id").select(*cols, "snapshots")
+
+
 def qualifying_links(tickets: DataFrame, policy: ApprovalPolicy = APPROVAL) -> DataFrame:
     """Ticket rows that link a request directly to a software component."""
     return tickets.filter(

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from signoff.operators import checks, directory, hierarchy, history, quality, scope
-from signoff.plans import jobs, reports, rollups
+from signoff.plans import jobs, mining, reports, rollups
 from signoff.session import stable_name, work_root
 from signoff.sources import ingest
 from signoff.sources.tables import TABLE_NAMES, load_change_tables, read_table, table_path
@@ -407,3 +407,30 @@ hourly_notice_counts_stream = _view_job(
 approval_readiness_incremental = _view_job(
     "approval_readiness_incremental", stream_jobs.approval_readiness_view, reports.APPROVAL_REPORT_COLUMNS
 )
+
+
+# Text and model jobs
+
+
+def request_current_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """One current row per request, replacing older snapshots."""
+    return scope.request_current_snapshot(_t(spark, base, "pull_requests"))
+
+
+def notice_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of near-copy rejection notices with their Jaccard similarity."""
+    return mining.notice_near_duplicates(_t(spark, base, "work_documents"))
+
+
+def rejection_notice_topics(spark: SparkSession, base: str) -> DataFrame:
+    """Recurring rejection reasons found by a topic model over notice texts."""
+    return mining.rejection_notice_topics(_t(spark, base, "work_documents"))
+
+
+def rejection_risk_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Rejection risk of each open request's current snapshot, from a model trained on decided requests."""
+    current = scope.request_current_snapshot(_t(spark, base, "pull_requests"))
+    features = mining.request_features(
+        current, _t(spark, base, "related_tickets"), _t(spark, base, "work_documents"), _t(spark, base, "work_tasks")
+    )
+    return mining.rejection_risk_scores(features)
