@@ -83,6 +83,10 @@ def latest_document_per_type(documents: DataFrame) -> DataFrame:
     return latest_per_key(documents, ["pr_id", "work_info_type"], "submit_date_time")
 
 
-def order_chronologically(df: DataFrame, ts: str) -> DataFrame:
-    """Global ascending sort on a timestamp, NULLs last (a sampled range shuffle)."""
-    return df.orderBy(F.asc_nulls_last(ts))
+def order_chronologically(df: DataFrame, ts: str, tie_breakers=()) -> DataFrame:
+    """Global ascending sort on a timestamp, NULLs last (a sampled range shuffle).
+
+    ``tie_breakers`` order rows with equal times; they also let the range
+    partitioner split a time shared by very many rows across tasks.
+    """
+    return df.orderBy(F.asc_nulls_last(ts), *[F.asc_nulls_last(c) for c in tie_breakers])

@@ -160,8 +160,12 @@ def qualifying_links(tickets: DataFrame, policy: ApprovalPolicy = APPROVAL) -> D
 
 
 def require_link(requests: DataFrame, tickets: DataFrame, policy: ApprovalPolicy = APPROVAL) -> DataFrame:
-    """Keep requests with at least one qualifying link (a semi join: no fan-out)."""
-    linked = qualifying_links(tickets, policy).select("pr_id")
+    """Keep requests with at least one qualifying link (a semi join: no fan-out).
+
+    Linked keys are deduplicated first, so a request with very many links
+    reaches the join as one row.
+    """
+    linked = qualifying_links(tickets, policy).select("pr_id").distinct()
     return requests.join(linked, "pr_id", "left_semi")
 
 

@@ -158,9 +158,10 @@ def approval_readiness_report(
     be told apart (used for sampling).
     """
     base = readiness_base(requests, tickets, policy)
-    joined = lookup_account(base, author_managers(workers))
-    joined = K.attach_documents(joined, K.document_flags(documents, policy))
+    # Request-keyed joins first, while the base is partitioned by request; the author-keyed lookup last.
+    joined = K.attach_documents(base, K.document_flags(documents, policy))
     joined = K.attach_tasks(joined, tasks, policy)
+    joined = lookup_account(joined, author_managers(workers))
     docs = K.document_statuses(policy)
     revs = K.task_statuses(policy)
     sentinel = policy.sentinel
@@ -212,7 +213,7 @@ def rejection_report(
     )
     joined = lookup_account(scoped.join(notices, "pr_id", "inner"), directory)
     if ordered:
-        joined = order_chronologically(joined, "scheduled_start_date_time")
+        joined = order_chronologically(joined, "scheduled_start_date_time", ("pr_id", "_notice", "manager_account"))
     return joined.select(
         "pr_id",
         "impact",
