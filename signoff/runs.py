@@ -434,3 +434,16 @@ def rejection_risk_scores(spark: SparkSession, base: str) -> DataFrame:
         current, _t(spark, base, "related_tickets"), _t(spark, base, "work_documents"), _t(spark, base, "work_tasks")
     )
     return mining.rejection_risk_scores(features)
+
+
+# Reports under their display headers
+
+
+def approval_readiness_display(spark: SparkSession, base: str) -> DataFrame:
+    """The approval readiness report with its display headers ("PR ID", "Co-Driver", ...)."""
+    return reports.with_headers(approval_readiness_report(spark, base), reports.APPROVAL_REPORT_HEADERS)
+
+
+def rejection_report_display(spark: SparkSession, base: str) -> DataFrame:
+    """The rejection report with its display headers ("PR ID", "HR Manager", ...), in scheduled-start order."""
+    return reports.with_headers(rejection_report(spark, base), reports.REJECTION_REPORT_HEADERS)

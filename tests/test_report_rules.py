@@ -267,3 +267,13 @@ def test_schedule_text(spark, start, text):
 def test_older_notice_changes_nothing(spark):
     docs = [notice(), notice(101, dt.datetime(2025, 5, 1), "Rejected: old", "bb020202")]
     assert only(rejections(spark, documents=docs))["rejection_notice"] == "Rejected: reason A"
+
+
+def test_display_headers(spark):
+    from conftest import sf_dir
+    from signoff import runs
+
+    cols = runs.approval_readiness_display(spark, sf_dir("sf0.001")).columns
+    assert cols[0] == "PR ID" and "Co-Driver" in cols and len(cols) == 21
+    cols = runs.rejection_report_display(spark, sf_dir("sf0.001")).columns
+    assert cols[7] == "HR Manager" and cols[-1] == "Rejection Notice"
