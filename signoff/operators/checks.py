@@ -71,17 +71,8 @@ def document_flags(documents: DataFrame, policy: ApprovalPolicy = APPROVAL, chec
     return documents.groupBy("pr_id").agg(*[F.bool_or(conds[c]).alias(c) for c in checks])
 
 
-def task_counts(tasks: DataFrame, policy: ApprovalPolicy = APPROVAL, checks=TASK_CHECKS) -> DataFrame:
-    """One row per request key: qualifying tasks that have an assignee, per review check."""
-    conds = task_conditions(policy)
-    assigned = F.col("assignee_id").isNotNull()
-    return tasks.groupBy(F.col("parent_id").alias("pr_id")).agg(
-        *[F.count_if(conds[c] & assigned).alias(f"{c}_n") for c in checks]
-    )
-
-
 def task_counts_by_assignee(tasks: DataFrame, policy: ApprovalPolicy = APPROVAL, checks=TASK_CHECKS) -> DataFrame:
-    """One row per (request key, assignee): qualifying tasks per review check."""
+    """One row per (request key, assignee): qualifying tasks per review check (NULL assignees dropped)."""
     conds = task_conditions(policy)
     return (
         tasks.filter(F.col("assignee_id").isNotNull())
@@ -90,6 +81,19 @@ def task_counts_by_assignee(tasks: DataFrame, policy: ApprovalPolicy = APPROVAL,
     )
 
 
+def task_counts(tasks: DataFrame, policy: ApprovalPolicy = APPROVAL, checks=TASK_CHECKS,
+                by_assignee: DataFrame | None = None) -> DataFrame:
+    """One row per request key: qualifying tasks that have an assignee, per review check.
+
+    Summed from the per-(request, assignee) counts, so the task table is
+    scanned and shuffled once for both.
+    """
+    own = by_assignee if by_assignee is not None else task_counts_by_assignee(tasks, policy, checks)
+    return own.groupBy(F.col("_own_pr").alias("pr_id")).agg(
+        *[F.sum(f"{c}_own").cast("bigint").alias(f"{c}_n") for c in checks]
+    )
+
+
 def independent_review(author: Column, qualifying: Column, by_author: Column) -> Column:
     """True when some qualifying task's assignee differs from the author (both non-NULL, exact compare)."""
     return _true(author.isNotNull() & (F.coalesce(qualifying, F.lit(0)) > F.coalesce(by_author, F.lit(0))))
@@ -105,8 +109,8 @@ def attach_tasks(
     author: str = "author_id",
 ) -> DataFrame:
     """Left join per-request task counts and the author's own counts, keeping requests without tasks."""
-    counted = requests.join(task_counts(tasks, policy, checks), "pr_id", "left")
     own = task_counts_by_assignee(tasks, policy, checks)
+    counted = requests.join(task_counts(tasks, policy, checks, own), "pr_id", "left")
     on = (F.col("pr_id") == F.col("_own_pr")) & (F.col(author) == F.col("_own_assignee"))
     return counted.join(own, on, "left").drop("_own_pr", "_own_assignee")
 
