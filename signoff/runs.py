@@ -150,22 +150,36 @@ def latest_document_per_type(spark: SparkSession, base: str) -> DataFrame:
 # Reports
 
 
+def report_table_path(spark: SparkSession, report: str, base: str) -> str:
+    """Where a report over the tables in ``base`` is written: the session's work folder."""
+    return os.path.join(work_root(spark), "tables", report, stable_name(os.path.abspath(base)))
+
+
 def approval_readiness_report(spark: SparkSession, base: str) -> DataFrame:
-    """The approval readiness report over the tables in ``base``."""
-    return reports.approval_readiness_report(
+    """Compute the approval readiness report over ``base``, write it to its table and return that table."""
+    report = reports.approval_readiness_report(
         _t(spark, base, "pull_requests"),
         _t(spark, base, "workers"),
         _t(spark, base, "related_tickets"),
         _t(spark, base, "work_documents"),
         _t(spark, base, "work_tasks"),
     )
+    path = report_table_path(spark, "approval_readiness_report", base)
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def rejection_report(spark: SparkSession, base: str) -> DataFrame:
-    """The rejection report over the tables in ``base``, in scheduled-start order."""
-    return reports.rejection_report(
+    """Compute the rejection report over ``base`` and write it to its table, in scheduled-start order.
+
+    The table's files hold consecutive ranges of the sort. Reading files back
+    does not keep row order, so the ordered plan itself is returned.
+    """
+    report = reports.rejection_report(
         _t(spark, base, "pull_requests"), _t(spark, base, "workers"), _t(spark, base, "work_documents")
     )
+    report.write.mode("overwrite").parquet(report_table_path(spark, "rejection_report", base))
+    return report
 
 
 # Data quality
@@ -441,9 +455,9 @@ def rejection_risk_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def approval_readiness_display(spark: SparkSession, base: str) -> DataFrame:
     """The approval readiness report with its display headers ("PR ID", "Co-Driver", ...)."""
-    return reports.with_headers(approval_readiness_report(spark, base), reports.APPROVAL_REPORT_HEADERS)
+    return reports.with_headers(_approval(spark, base), reports.APPROVAL_REPORT_HEADERS)
 
 
 def rejection_report_display(spark: SparkSession, base: str) -> DataFrame:
     """The rejection report with its display headers ("PR ID", "HR Manager", ...), in scheduled-start order."""
-    return reports.with_headers(rejection_report(spark, base), reports.REJECTION_REPORT_HEADERS)
+    return reports.with_headers(_rejection(spark, base), reports.REJECTION_REPORT_HEADERS)

@@ -277,3 +277,27 @@ def test_display_headers(spark):
     assert cols[0] == "PR ID" and "Co-Driver" in cols and len(cols) == 21
     cols = runs.rejection_report_display(spark, sf_dir("sf0.001")).columns
     assert cols[7] == "HR Manager" and cols[-1] == "Rejection Notice"
+
+
+def test_report_jobs_write_their_tables(spark):
+    from conftest import sf_dir
+    from signoff import runs
+
+    base = sf_dir("sf0.001")
+    approval = runs.approval_readiness_report(spark, base)
+    written = spark.read.parquet(runs.report_table_path(spark, "approval_readiness_report", base))
+    assert approval.count() == written.count() > 0
+    rejections = runs.rejection_report(spark, base)
+    written = spark.read.parquet(runs.report_table_path(spark, "rejection_report", base))
+    from collections import Counter
+
+    assert Counter(map(tuple, rejections.collect())) == Counter(map(tuple, written.collect()))
+
+
+def test_rejection_job_delivers_rows_in_start_order(spark):
+    from conftest import sf_dir
+    from signoff import runs
+
+    starts = [r["scheduled_start_date"] for r in runs.rejection_report(spark, sf_dir("sf0.1")).collect()]
+    keys = [dt.datetime.strptime(s, "%m/%d/%Y %I:%M:%S %p") if s is not None else dt.datetime.max for s in starts]
+    assert len(keys) > 100 and keys == sorted(keys)
