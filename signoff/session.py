@@ -7,9 +7,6 @@ cluster); written outputs go to a location the caller passes in.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings that keep results independent of the cluster's defaults.
@@ -74,8 +71,3 @@ def stable_name(*parts: str) -> str:
     import hashlib
 
     return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
-
-
-def fresh_path(root: str, prefix: str) -> str:
-    """A new, unused sub-path under ``root`` for one run's scratch output."""
-    return os.path.join(root, f"{prefix}-{uuid.uuid4().hex[:12]}")
