@@ -382,14 +382,14 @@ def _sources(base: str) -> dict[str, str]:
     return {n: table_path(base, n) for n in TABLE_NAMES}
 
 
-def _view_job(job: str, make, columns):
+def _view_job(job: str, make, columns, doc: str):
     def run(spark: SparkSession, base: str) -> DataFrame:
         view = make(spark, _sources(base), _stream_root(spark, job, base))
         view.run_available()
         return view.current(list(columns))
 
     run.__name__ = job
-    run.__doc__ = make.__doc__
+    run.__doc__ = doc
     return run
 
 
@@ -400,26 +400,34 @@ def work_documents_stream_load(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-latest_notice_stream = _view_job("latest_notice_stream", stream_jobs.latest_notice_view, history.NOTICE_COLUMNS)
+latest_notice_stream = _view_job("latest_notice_stream", stream_jobs.latest_notice_view, history.NOTICE_COLUMNS,
+    "Keep each request's latest allowed rejection notices current as work documents stream in.",
+)
 document_checklist_stream = _view_job(
     "document_checklist_stream",
     stream_jobs.document_checklist_view,
     ("pr_id", "impact", *checks.DOCUMENT_CHECKS),
+    "Keep the four evidence statuses per request current as requests and documents stream in.",
 )
 task_checklist_stream = _view_job(
-    "task_checklist_stream", stream_jobs.task_checklist_view, ("pr_id", "author_id", "impact", *checks.TASK_CHECKS)
+    "task_checklist_stream", stream_jobs.task_checklist_view, ("pr_id", "author_id", "impact", *checks.TASK_CHECKS),
+    "Keep the three independent-review statuses current as requests and tasks stream in.",
 )
 request_snapshot_stream_dedup = _view_job(
-    "request_snapshot_stream_dedup", stream_jobs.snapshot_dedup_view, (*scope.REQUEST_COLUMNS, "copies")
+    "request_snapshot_stream_dedup", stream_jobs.snapshot_dedup_view, (*scope.REQUEST_COLUMNS, "copies"),
+    "Collapse streamed request extracts into distinct snapshots with their copy counts.",
 )
 rejection_report_stream = _view_job(
-    "rejection_report_stream", stream_jobs.rejection_report_view, reports.REJECTION_REPORT_COLUMNS
+    "rejection_report_stream", stream_jobs.rejection_report_view, reports.REJECTION_REPORT_COLUMNS,
+    "Keep the rejection report current as requests, directory records and documents stream in.",
 )
 hourly_notice_counts_stream = _view_job(
-    "hourly_notice_counts_stream", stream_jobs.hourly_notice_view, ("hour_start", "notices", "requests")
+    "hourly_notice_counts_stream", stream_jobs.hourly_notice_view, ("hour_start", "notices", "requests"),
+    "Keep rejection notice counts per submission hour current as documents stream in, late rows included.",
 )
 approval_readiness_incremental = _view_job(
-    "approval_readiness_incremental", stream_jobs.approval_readiness_view, reports.APPROVAL_REPORT_COLUMNS
+    "approval_readiness_incremental", stream_jobs.approval_readiness_view, reports.APPROVAL_REPORT_COLUMNS,
+    "Keep a written approval readiness table current as all five tables stream in.",
 )
 
 
