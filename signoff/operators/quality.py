@@ -150,25 +150,38 @@ def _folded(c: Column) -> Column:
 
 
 def near_miss_values(tables: Mapping[str, DataFrame], vocabulary: Mapping | None = None) -> DataFrame:
-    """Values that miss the audit vocabulary only by case or surrounding white space, with row counts."""
+    """Values that miss the audit vocabulary only by case or surrounding white space, with row counts.
+
+    Each table is scanned once: its audited columns are unpivoted into
+    (column, value) rows and counted together, so the vocabulary test runs
+    on distinct values only.
+    """
     vocabulary = vocabulary or audit_vocabulary()
+    by_table: dict[str, list[str]] = {}
+    for table, column in vocabulary:
+        by_table.setdefault(table, []).append(column)
     parts = []
-    for (table, column), words in vocabulary.items():
+    for table, columns in by_table.items():
         counts = (
             tables[table]
-            .filter(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("value"))
+            .select(*columns)
+            .unpivot([], columns, "column_name", "value")
+            .filter(F.col("value").isNotNull())
+            .groupBy("column_name", "value")
             .agg(F.count(F.lit(1)).alias("rows"))
         )
         folded = _folded(F.col("value"))
-        canonical = C.case_label([(folded == F.lit(w.strip().lower()), w) for w in words])
+        branches, exact = [], F.lit(False)
+        for column in columns:
+            words = vocabulary[(table, column)]
+            is_col = F.col("column_name") == F.lit(column)
+            exact = exact | (is_col & F.col("value").isin(list(words)))
+            branches += [(is_col & (folded == F.lit(w.strip().lower())), w) for w in words]
         parts.append(
-            counts.filter(~F.col("value").isin(list(words)))
-            .withColumn("canonical", canonical)
+            counts.filter(~exact)
+            .withColumn("canonical", C.case_label(branches))
             .filter(F.col("canonical").isNotNull())
-            .select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "canonical", "rows"
-            )
+            .select(F.lit(table).alias("table_name"), "column_name", "value", "canonical", "rows")
         )
     out = parts[0]
     for p in parts[1:]:
