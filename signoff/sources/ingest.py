@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +24,14 @@ def stream_files(spark: SparkSession, path: str, name: str, max_files_per_trigge
     """A stream of the rows of table ``name``'s files at ``path`` (a folder, or one file).
 
     The stored schema is validated first, so a missing column or a changed
-    type fails before anything is written.
+    type fails before anything is written. A folder with no files yet is
+    accepted: the stream starts and waits for its first files.
     """
-    read_table(spark, path, name)
+    try:
+        read_table(spark, path, name)
+    except AnalysisException as e:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(e) and "PATH_NOT_FOUND" not in str(e):
+            raise
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

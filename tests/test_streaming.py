@@ -112,3 +112,11 @@ def test_document_stream_load_keeps_copies_once(spark, pieces):
     expected = spark_rows(read_table(spark, table_path(base, "work_documents"), "work_documents"))
     assert Counter(first) == Counter(expected)
     assert Counter(second) == Counter(expected)
+
+
+def test_stream_starts_on_an_empty_folder(spark):
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    view = stream_jobs.latest_notice_view(spark, {"work_documents": src}, root)
+    view.run_available()
+    assert view.current(list(history.NOTICE_COLUMNS)).count() == 0
