@@ -262,6 +262,38 @@ def evidence_first_arrival(documents: DataFrame, policy: ApprovalPolicy = APPROV
     )
 
 
+def evidence_after_start(requests: DataFrame, documents: DataFrame, policy: ApprovalPolicy = APPROVAL) -> DataFrame:
+    """Evidence that first passed its check only after the change was scheduled to start.
+
+    One row per distinct (request, scheduled start) and evidence kind whose
+    earliest qualifying document is strictly later than the start; evidence
+    filed after work began cannot have informed the approval.
+    """
+    first = evidence_first_arrival(documents, policy)
+    starts = (
+        requests.filter(F.col("scheduled_start_date_time").isNotNull())
+        .select("pr_id", "scheduled_start_date_time")
+        .distinct()
+    )
+    kinds = F.array(
+        *[F.struct(F.lit(c).alias("evidence"), F.col(f"{c}_at").alias("first_qualified_at")) for c in DOCUMENT_CHECKS]
+    )
+    long = first.select("pr_id", F.explode(kinds).alias("k")).select("pr_id", "k.evidence", "k.first_qualified_at")
+    return (
+        starts.join(long, "pr_id")
+        .filter(F.col("first_qualified_at") > F.col("scheduled_start_date_time"))
+        .select(
+            "pr_id",
+            "scheduled_start_date_time",
+            "evidence",
+            "first_qualified_at",
+            F.timestamp_diff("SECOND", F.col("scheduled_start_date_time"), F.col("first_qualified_at")).alias(
+                "late_seconds"
+            ),
+        )
+    )
+
+
 def change_table_profile(tables: Mapping[str, DataFrame], keys: Mapping[str, str] = KEY_COLUMNS,
                          order: Sequence[str] | None = None) -> DataFrame:
     """Per table: rows, rows with a NULL key, repeated rows and distinct keys."""

@@ -241,6 +241,11 @@ def evidence_first_arrival(spark: SparkSession, base: str) -> DataFrame:
     return quality.evidence_first_arrival(_t(spark, base, "work_documents"))
 
 
+def evidence_after_start(spark: SparkSession, base: str) -> DataFrame:
+    """Evidence that first qualified only after the change's scheduled start."""
+    return quality.evidence_after_start(_t(spark, base, "pull_requests"), _t(spark, base, "work_documents"))
+
+
 def change_table_profile(spark: SparkSession, base: str) -> DataFrame:
     """Row counts, missing keys and repeated rows per change table."""
     return quality.change_table_profile({n: _t(spark, base, n) for n in TABLE_NAMES})
