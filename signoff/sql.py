@@ -10,11 +10,22 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("signoff.operators", "signoff.plans", "signoff.streaming")
+_PACKAGES = ("signoff.operators", "signoff.plans", "signoff.streaming", "signoff.sources")
+
+# Stream jobs end equal to a batch job over the complete tables, so they share its statement.
+SAME_AS: dict[str, str] = {
+    "latest_notice_stream": "latest_allowed_notice",
+    "document_checklist_stream": "document_checklist",
+    "task_checklist_stream": "task_checklist",
+    "request_snapshot_stream_dedup": "distinct_request_snapshots",
+    "rejection_report_stream": "rejection_report",
+    "approval_readiness_incremental": "approval_readiness_report",
+}
 
 
 def reference_sql(name: str) -> str | None:
     """The reference statement of job ``name``, or None when it has none."""
+    name = SAME_AS.get(name, name)
     for pkg in _PACKAGES:
         f = resources.files(pkg) / f"{name}.sql"
         if f.is_file():
@@ -29,4 +40,6 @@ def all_reference_sql() -> dict[str, str]:
         for f in resources.files(pkg).iterdir():
             if f.name.endswith(".sql"):
                 out[f.name[:-4]] = f.read_text()
+    for job, same in SAME_AS.items():
+        out[job] = out[same]
     return out

@@ -7,9 +7,10 @@ import pytest
 
 from conftest import sf_dir
 from signoff import runs
-from signoff.sql import all_reference_sql
+from signoff.sql import SAME_AS, all_reference_sql
 
-BATCH_JOBS = sorted(all_reference_sql()) + [
+WRITING = {"change_tables_ingest", "audit_reports_run", "work_documents_stream_load", "hourly_notice_counts_stream"}
+BATCH_JOBS = sorted(set(all_reference_sql()) - set(SAME_AS) - WRITING) + [
     "review_turnaround_percentiles", "approx_authors_by_month", "audit_sample_by_org",
 ]
 
@@ -31,11 +32,20 @@ def test_no_python_and_no_pair_explosion(spark, name):
 @pytest.mark.parametrize("name", ["approval_readiness_report", "rejection_report", "document_checklist",
                                   "task_checklist", "independent_review_coverage"])
 def test_reports_use_hash_aggregation(spark, name):
-    assert "SortAggregate" not in plan_text(getattr(runs, name)(spark, sf_dir("sf0.001")))
+    df = _approval_plan(spark) if name == "approval_readiness_report" else getattr(runs, name)(spark, sf_dir("sf0.001"))
+    assert "SortAggregate" not in plan_text(df)
+
+
+def _approval_plan(spark):
+    from signoff.plans.reports import approval_readiness_report
+    from signoff.sources.tables import load_change_tables
+
+    t = load_change_tables(spark, sf_dir("sf0.001"))
+    return approval_readiness_report(t.pull_requests, t.workers, t.related_tickets, t.work_documents, t.work_tasks)
 
 
 def test_scope_filters_reach_the_scan(spark):
-    text = plan_text(runs.approval_readiness_report(spark, sf_dir("sf0.001")))
+    text = plan_text(_approval_plan(spark))
     assert "EqualTo(status,Finished)" in text
     assert "EqualTo(relationship_type,Direct)" in text
     text = plan_text(runs.rejection_report(spark, sf_dir("sf0.001")))
