@@ -30,7 +30,8 @@ from signoff.operators.directory import directory_by_account, lookup_account
 from signoff.operators.history import latest_allowed_notice, order_chronologically
 from signoff.operators.scope import (
     APPROVAL_SCOPE_COLUMNS,
-    approval_scope_requests,
+    approval_scope,
+    distinct_requests,
     rejection_scope,
     require_link,
 )
@@ -133,8 +134,14 @@ REJECTION_REPORT_HEADERS: dict[str, str] = {
 
 
 def readiness_base(requests: DataFrame, tickets: DataFrame, policy: ApprovalPolicy = APPROVAL) -> DataFrame:
-    """Distinct in-scope request snapshots that have a qualifying ticket link."""
-    return require_link(approval_scope_requests(requests, policy), tickets, policy)
+    """Distinct in-scope request snapshots that have a qualifying ticket link.
+
+    The semi join runs before deduplication (it never repeats a row), so the
+    deduplication reuses the request-key partitioning of the join instead of
+    shuffling the snapshots a second time.
+    """
+    linked = require_link(approval_scope(requests, policy), tickets, policy)
+    return distinct_requests(linked, APPROVAL_SCOPE_COLUMNS)
 
 
 def author_managers(workers: DataFrame) -> DataFrame:
