@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs it describes.
+"""Expected-result SQL kept beside the jobs it describes.
 
 Some jobs ship a ``<job>.sql`` file next to their module: a plain, row-by-row
 statement of what the job returns, written for an embedded SQL engine over
@@ -23,8 +23,8 @@ SAME_AS: dict[str, str] = {
 }
 
 
-def reference_sql(name: str) -> str | None:
-    """The reference statement of job ``name``, or None when it has none."""
+def expected_sql(name: str) -> str | None:
+    """The expected-result statement of job ``name``, or None when it has none."""
     name = SAME_AS.get(name, name)
     for pkg in _PACKAGES:
         f = resources.files(pkg) / f"{name}.sql"
@@ -33,8 +33,8 @@ def reference_sql(name: str) -> str | None:
     return None
 
 
-def all_reference_sql() -> dict[str, str]:
-    """Every reference statement in the package, by job name."""
+def all_expected_sql() -> dict[str, str]:
+    """Every expected-result statement in the package, by job name."""
     out: dict[str, str] = {}
     for pkg in _PACKAGES:
         for f in resources.files(pkg).iterdir():

@@ -1,13 +1,13 @@
-"""Every job that ships reference SQL returns the same rows as that SQL."""
+"""Every job that ships expected-result SQL returns the same rows as that SQL."""
 
 import pytest
 
 from conftest import duck_for, sf_dir
 from compare import assert_same_rows, duck_rows, spark_rows
 from signoff import runs
-from signoff.sql import all_reference_sql
+from signoff.sql import all_expected_sql
 
-CASES = sorted(all_reference_sql())
+CASES = sorted(all_expected_sql())
 _DUCKS = {}
 
 
@@ -19,8 +19,8 @@ def _duck(folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, name, folder):
-    sql = all_reference_sql()[name]
+def test_matches_expected_sql(spark, name, folder):
+    sql = all_expected_sql()[name]
     con = _duck(folder)
     df = getattr(runs, name)(spark, sf_dir(folder))
     expected = duck_rows(con, sql)

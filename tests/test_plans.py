@@ -7,10 +7,10 @@ import pytest
 
 from conftest import sf_dir
 from signoff import runs
-from signoff.sql import SAME_AS, all_reference_sql
+from signoff.sql import SAME_AS, all_expected_sql
 
 WRITING = {"change_tables_ingest", "audit_reports_run", "work_documents_stream_load", "hourly_notice_counts_stream"}
-BATCH_JOBS = sorted(set(all_reference_sql()) - set(SAME_AS) - WRITING) + [
+BATCH_JOBS = sorted(set(all_expected_sql()) - set(SAME_AS) - WRITING) + [
     "review_turnaround_percentiles", "approx_authors_by_month", "audit_sample_by_org",
 ]
 
