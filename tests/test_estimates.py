@@ -3,6 +3,8 @@
 import math
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from conftest import sf_dir
 from compare import spark_rows
 from signoff import runs
@@ -93,3 +95,32 @@ def test_audit_sample_gives_every_row_a_fair_chance(spark):
             hits[r["pr_id"]] += 1
     for pr, _ in rows:
         assert 0.18 < hits[pr] / trials < 0.42, (pr, hits[pr])
+
+
+def test_author_sketch_is_exact_when_small_and_close_when_large(spark):
+    import datetime as dt
+
+    from builders import frame, request
+
+    # Made-up requests: organisation k has exactly n_k distinct authors in one month.
+    sizes = list(range(1, 121)) + [500, 2000, 9000, 50000]
+    base = spark.range(sum(sizes)).withColumnRenamed("id", "i")
+    bounds, start = [], 0
+    for k, n in enumerate(sizes):
+        bounds.append((k, start, start + n))
+        start += n
+    spans = spark.createDataFrame(bounds, "k int, lo long, hi long")
+    template = frame(spark, "pull_requests", [request(submit_date_time=dt.datetime(2025, 3, 3))])
+    rows = (
+        base.join(spans, (base["i"] >= spans["lo"]) & (base["i"] < spans["hi"]))
+        .select(F.concat(F.lit("org"), F.col("k").cast("string")).alias("_org"), F.concat(F.lit("a"), F.col("i").cast("string")).alias("_author"))
+    )
+    requests = rows.crossJoin(template).withColumn("author_support_organization", F.col("_org")).withColumn(
+        "author_id", F.col("_author")).select(*template.columns)
+    got = {r["org"]: r["authors"] for r in rollups.approx_authors_by_month(requests).collect()}
+    for k, n in enumerate(sizes):
+        est = got[f"org{k}"]
+        if n < 100:
+            assert est == n, (n, est)
+        else:
+            assert abs(est - n) <= 0.05 * n, (n, est)
