@@ -61,6 +61,35 @@ def test_near_duplicates_on_hand_built_notices(spark):
     assert set(got) == {(1, 2), (1, 3), (2, 3)}
 
 
+def test_near_duplicates_of_one_boilerplate_match_brute_force(spark):
+    # Made-up boilerplate notices: one long template with one word swapped, plus exact copies.
+    template = ("rejected because the change record is missing the approved backout plan and the "
+                "signed test evidence required by the release board for this window").split()
+    template = [f"{w}{part}" for part in range(3) for w in template]
+    rng = random.Random(11)
+    texts = {}
+    for i in range(60):
+        words = list(template)
+        words[rng.randrange(len(words))] = f"word{rng.randrange(8)}"
+        texts[i] = " ".join(words)
+    for i in range(60, 70):
+        texts[i] = texts[i - 60]
+    rows = [document(doc_id=i, pr_id=f"PR{i % 7}", document_type="Rejection Notice", notice=t) for i, t in texts.items()]
+    sets = {i: _shingles(t) for i, t in texts.items()}
+    expected = {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if j >= 0.8:
+            expected[(a, b)] = j
+    rows_out = spark_rows(mining.notice_near_duplicates(frame(spark, "work_documents", rows)))
+    got = {(r[0], r[1]): r[2] for r in rows_out}
+    assert len(got) == len(rows_out)
+    for pair, sim in got.items():
+        assert pair in expected and abs(expected[pair] - sim) < 1e-9
+    assert len(got) >= 0.95 * len(expected)
+    assert len(expected) > 1000
+
+
 def test_topics_separate_planted_reasons(spark):
     # Made-up notices around three planted reasons, each with varied filler words.
     rng = random.Random(3)
