@@ -177,6 +177,16 @@ def month_start(c: ColumnOrName) -> Column:
     return F.trunc(F.to_date(_col(c)), "month")
 
 
+def hour_start(c: ColumnOrName) -> Column:
+    """Start of the clock hour of a zone-free timestamp, still zone-free.
+
+    Built from the value's own fields: ``date_trunc`` would return a zoned
+    timestamp, and round-trip through the session time zone.
+    """
+    c = _col(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def collapse_white_space(c: ColumnOrName) -> Column:
     """Drop leading Unicode white space and turn every run of it into one space."""
     c = _col(c)

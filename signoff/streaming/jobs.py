@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signoff.functions import columns as C
 from signoff.operators import checks, history, scope
 from signoff.plans import reports
 from signoff.sources.ingest import load_stream_to_table, stream_files, written_table
@@ -104,7 +105,7 @@ def rejection_report_view(spark, sources, root, buckets: int = 32) -> Incrementa
 
 
 def _notice_hour(df: DataFrame):
-    return F.date_trunc("hour", F.col("submit_date_time"))
+    return C.hour_start("submit_date_time")
 
 
 def hourly_notice_counts(documents: DataFrame, notice_type: str = "Rejection Notice") -> DataFrame:

@@ -86,3 +86,24 @@ def test_filters_drop_nulls_and_keep_exact_values(spark):
     assert [r.k for r in scope.filter_after(df, "t", dt.datetime(2024, 1, 1)).collect()] == ["b"]
     labelled = scope.label_columns(df, [("k", "Key"), (F.upper("g"), "Group")])
     assert labelled.columns == ["Key", "Group"] and labelled.first()["Group"] == "X"
+
+
+def test_hour_start_stays_zone_free_in_any_session_zone(spark):
+    values = [
+        dt.datetime(2025, 3, 9, 2, 30, 15),  # a clock hour New York skips
+        dt.datetime(2025, 11, 2, 1, 59, 59, 999999),  # a clock hour New York repeats
+        dt.datetime(2025, 1, 1, 0, 0),
+        None,
+    ]
+    df = spark.createDataFrame([(v,) for v in values], "v timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            out = df.select(C.hour_start("v").alias("h"))
+            assert out.schema["h"].dataType.simpleString() == "timestamp_ntz"
+            assert [r["h"] for r in out.collect()] == [
+                dt.datetime(2025, 3, 9, 2), dt.datetime(2025, 11, 2, 1), dt.datetime(2025, 1, 1), None
+            ]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
