@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from builders import document, frame
+from builders import document, frame, request, task, ticket
 from compare import spark_rows
 from conftest import sf_dir
 from signoff import runs
@@ -119,6 +119,23 @@ def test_topics_separate_planted_reasons(spark):
     assert sum(r["notices"] for r in summary.collect()) == 300
 
 
+def test_risk_features_ignore_rejection_notices(spark):
+    requests = frame(spark, "pull_requests", [request(pr_id="PR1")])
+    tickets = frame(spark, "related_tickets", [ticket(pr_id="PR1")])
+    tasks = frame(spark, "work_tasks", [task(parent_id="PR1")])
+    before = [document(doc_id=1, pr_id="PR1"), document(doc_id=2, pr_id="PR1", document_type="Comment")]
+    after = before + [
+        document(doc_id=3, pr_id="PR1", document_type=t, notice="Rejected")
+        for t in ("Rejection Notice", "rejection notice", "Rejection Notice ")
+    ]
+    rows = [
+        mining.request_features(requests, tickets, frame(spark, "work_documents", docs), tasks).collect()
+        for docs in (before, after)
+    ]
+    assert rows[0] == rows[1]
+    assert rows[0][0]["documents"] == 2.0
+
+
 def test_risk_model_beats_chance_on_held_out_requests(spark):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
