@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signoff.functions import columns as C
+from signoff.operators import scope
 from signoff.policy import APPROVAL, ApprovalPolicy
 
 DOCUMENT_CHECKS: tuple[str, ...] = ("work_instruction", "backout_steps", "client_approval", "proof_of_completion")
@@ -254,3 +255,34 @@ def self_review_tasks(requests: DataFrame, tasks: DataFrame) -> DataFrame:
         .otherwise(F.lit("CASE_ONLY"))
         .alias("match"),
     )
+
+
+def self_managed_requests(requests: DataFrame, tickets: DataFrame, policy: ApprovalPolicy = APPROVAL) -> DataFrame:
+    """Requests whose review manager is their own author, matched case-insensitively.
+
+    The approval chain then has no second person at the manager level, the
+    same segregation-of-duties gap as a self-assigned review task. One row per
+    distinct (request, status, author, review manager), with whether the
+    spellings match exactly and whether any such snapshot is in the approval
+    audit's scope. The self-managed filter runs first, so only those few rows
+    meet the link keys.
+    """
+    both = C.is_supplied("author_id", policy.sentinel) & C.is_supplied("review_manager_id", policy.sentinel)
+    own = requests.filter(
+        both & (C.normalize_account("author_id") == C.normalize_account("review_manager_id"))
+    ).withColumn("_in_scope", F.coalesce(scope.approval_condition(policy), F.lit(False)))
+    linked = scope.qualifying_links(tickets, policy).select("pr_id").distinct().withColumn("_linked", F.lit(True))
+    return (
+        own.join(linked, "pr_id", "left")
+        .groupBy(
+            "pr_id",
+            "status",
+            "author_id",
+            "review_manager_id",
+            F.when(F.col("author_id") == F.col("review_manager_id"), F.lit("EXACT"))
+            .otherwise(F.lit("CASE_ONLY"))
+            .alias("match"),
+        )
+        .agg(F.bool_or(F.col("_in_scope") & F.coalesce(F.col("_linked"), F.lit(False))).alias("in_approval_scope"))
+    )
+

@@ -94,9 +94,14 @@ def _all_of(conditions: list[tuple[str, Column]]) -> Column:
     return cond
 
 
+def approval_condition(policy: ApprovalPolicy = APPROVAL) -> Column:
+    """All of the approval audit's row-level scope tests, as one predicate."""
+    return _all_of(approval_conditions(policy))
+
+
 def approval_scope(requests: DataFrame, policy: ApprovalPolicy = APPROVAL) -> DataFrame:
     """Request rows the approval audit covers (repeats kept)."""
-    return requests.filter(_all_of(approval_conditions(policy)))
+    return requests.filter(approval_condition(policy))
 
 
 def rejection_scope(requests: DataFrame, policy: RejectionPolicy = REJECTION) -> DataFrame:

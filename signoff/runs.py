@@ -119,6 +119,11 @@ independent_review_coverage = _tasks_job(checks.independent_review_coverage)
 self_review_tasks = _tasks_job(checks.self_review_tasks)
 
 
+def self_managed_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Requests whose review manager is their own author, and whether the approval audit covers them."""
+    return checks.self_managed_requests(_t(spark, base, "pull_requests"), _t(spark, base, "related_tickets"))
+
+
 # Notice history
 
 

@@ -301,3 +301,28 @@ def test_rejection_job_delivers_rows_in_start_order(spark):
     starts = [r["scheduled_start_date"] for r in runs.rejection_report(spark, sf_dir("sf0.1")).collect()]
     keys = [dt.datetime.strptime(s, "%m/%d/%Y %I:%M:%S %p") if s is not None else dt.datetime.max for s in starts]
     assert len(keys) > 100 and keys == sorted(keys)
+
+
+def test_self_managed_requests(spark):
+    from signoff.operators.checks import self_managed_requests
+
+    requests = [
+        request(pr_id="PR1", author_id="u1", review_manager_id="u1"),
+        request(pr_id="PR1", author_id="u1", review_manager_id="u1", awaiting_approval="No"),
+        request(pr_id="PR2", author_id="U2", review_manager_id="u2", awaiting_approval="No"),
+        request(pr_id="PR3", author_id="u3", review_manager_id="u3"),
+        request(pr_id="PR4", author_id="NS", review_manager_id="NS"),
+        request(pr_id="PR5", author_id=None, review_manager_id=None),
+        request(pr_id="PR6", author_id="u6 ", review_manager_id="u6"),
+        request(pr_id="PR7", author_id="u7", review_manager_id="rm7"),
+    ]
+    tickets = [ticket(pr_id="PR1"), ticket(pr_id="PR1", related_id="T2"), ticket(pr_id="PR2")]
+    got = {
+        (r["pr_id"], r["author_id"], r["review_manager_id"], r["match"], r["in_approval_scope"])
+        for r in self_managed_requests(frame(spark, "pull_requests", requests), frame(spark, "related_tickets", tickets)).collect()
+    }
+    assert got == {
+        ("PR1", "u1", "u1", "EXACT", True),
+        ("PR2", "U2", "u2", "CASE_ONLY", False),
+        ("PR3", "u3", "u3", "EXACT", False),
+    }
