@@ -10,15 +10,17 @@ hierarchy, never with its size:
   followed ``2**k`` links. A round that finishes no chain proves that the
   remaining records run into a cycle.
 * :func:`ancestor_pairs` expands (record, ancestor) pairs one level per
-  round and drops pairs already found, so cyclic chains stop at the first
-  repeat.
+  round; walks that run into a cycle drop pairs already found, so they stop
+  at the first repeat.
 
-Each round is checkpointed into the session's checkpoint folder to cut the
-lineage; the driver only sees one count per round.
+Each round is checkpointed or written into the session's checkpoint folder
+to cut the lineage; the driver only sees one count per round.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,29 +86,47 @@ def management_chain(workers: DataFrame, max_rounds: int = 64) -> DataFrame:
 def ancestor_pairs(workers: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Every (worker_id, ancestor_id) pair: records reached by following managers, until the chain ends or repeats.
 
-    A record is never its own ancestor.
+    A record is never its own ancestor. Each round moves every open walk one
+    link up and writes only the new pairs, as one partition of a table in the
+    session's checkpoint folder; the result is that table, so no round
+    rewrites the pairs of earlier ones. Only walks that run into a cycle
+    (found first by :func:`management_chain`) can repeat a record, so only
+    they are checked against the pairs already found.
     """
     spark = workers.sparkSession
-    checkpoint_root(spark)
+    out = checkpoint_root(spark).rstrip("/") + f"/ancestor-pairs-{uuid.uuid4().hex}"
     links = _links(workers).filter(F.col("next_id").isNotNull()).select("worker_id", "next_id").checkpoint()
     step = links.select(F.col("worker_id").alias("_from"), F.col("next_id").alias("_to"))
-    frontier = links.filter(F.col("next_id") != F.col("worker_id")).select(
-        "worker_id", F.col("next_id").alias("ancestor_id")
-    ).checkpoint()
-    found = frontier
-    for _ in range(max_rounds):
-        if frontier.isEmpty():
-            break
+    cyclic = management_chain(workers).filter(F.col("status") == F.lit("cycle")).select(
+        "worker_id", F.lit(True).alias("_cyclic")
+    )
+
+    def written(df: DataFrame, level: int) -> DataFrame:
+        path = f"{out}/level={level}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    frontier = written(
+        links.filter(F.col("next_id") != F.col("worker_id"))
+        .join(cyclic, "worker_id", "left")
+        .select("worker_id", F.col("next_id").alias("ancestor_id"), F.coalesce("_cyclic", F.lit(False)).alias("_cyclic")),
+        1,
+    )
+    seen = frontier.filter("_cyclic").select("worker_id", "ancestor_id")
+    level = 1
+    while level < max_rounds and not frontier.isEmpty():
         grown = (
             frontier.join(step, frontier["ancestor_id"] == step["_from"], "inner")
-            .select("worker_id", F.col("_to").alias("ancestor_id"))
+            .select("worker_id", F.col("_to").alias("ancestor_id"), "_cyclic")
             .filter(F.col("ancestor_id") != F.col("worker_id"))
-            .join(found, ["worker_id", "ancestor_id"], "left_anti")
-            .distinct()
         )
-        frontier = grown.checkpoint()
-        found = found.unionByName(frontier).checkpoint()
-    return found
+        repeats_checked = (
+            grown.filter("_cyclic").join(seen, ["worker_id", "ancestor_id"], "left_anti").distinct()
+        )
+        level += 1
+        frontier = written(grown.filter(~F.col("_cyclic")).unionByName(repeats_checked), level)
+        seen = seen.unionByName(frontier.filter("_cyclic").select("worker_id", "ancestor_id")).checkpoint()
+    return spark.read.parquet(out).select("worker_id", "ancestor_id")
 
 
 def readiness_by_management_chain(report: DataFrame, workers: DataFrame, ready: F.Column) -> DataFrame:

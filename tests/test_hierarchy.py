@@ -1,5 +1,7 @@
 """Management chains on hand-built directories with cycles, self-links and dangling managers."""
 
+import random
+
 from builders import frame, worker
 from signoff.operators.hierarchy import ancestor_pairs, management_chain
 
@@ -33,3 +35,38 @@ def test_ancestors_stop_at_repeats(spark):
             worker(9, "s", 9)]
     pairs = {(r["worker_id"], r["ancestor_id"]) for r in ancestor_pairs(frame(spark, "workers", rows)).collect()}
     assert pairs == {(2, 1), (6, 7), (7, 6), (8, 6), (8, 7)}
+
+
+def _walk(managers, w):
+    """Brute force: records reached from ``w`` by following managers, stopping at the end or a repeat."""
+    seen, out, cur = {w}, set(), managers.get(w)
+    while cur is not None and cur in managers and cur not in seen:
+        out.add(cur)
+        seen.add(cur)
+        cur = managers.get(cur)
+    return out
+
+
+def test_ancestors_match_a_plain_walk_on_a_random_directory(spark):
+    rng = random.Random(11)
+    n = 120
+    managers = {}
+    for i in range(1, n + 1):
+        roll = rng.random()
+        if roll < 0.1:
+            managers[i] = None                     # top of a hierarchy
+        elif roll < 0.15:
+            managers[i] = n + rng.randint(1, 5)    # manager missing from the directory
+        elif roll < 0.18:
+            managers[i] = i                        # names itself
+        else:
+            managers[i] = rng.randint(1, n)        # may close cycles of any length
+    rows = [worker(i, f"w{i}", m) for i, m in managers.items()]
+    got = {(r["worker_id"], r["ancestor_id"]) for r in ancestor_pairs(frame(spark, "workers", rows)).collect()}
+    want = {(w, a) for w in managers for a in _walk(managers, w)}
+    assert got == want
+
+
+def test_ancestors_of_a_directory_without_managers(spark):
+    rows = [worker(1, "a", None), worker(2, "b", None)]
+    assert ancestor_pairs(frame(spark, "workers", rows)).count() == 0
