@@ -232,8 +232,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
             root = every[label]
             yield pa.RecordBatch.from_arrays([pa.array(every[root != every]), pa.array(root[root != every])], ["a", "b"])
 
-    # Rows that share an id share their links.
-    texts = rows.join(placed, "doc_id").mapInArrow(read_sets, "doc_id long, pairs array<struct<pair: long, side: int>>, tokens binary")
+    # Rows that share an id share their links. The table of candidates grows with the corpus, so it is
+    # never broadcast.
+    texts = rows.join(placed.hint("merge"), "doc_id").mapInArrow(read_sets, "doc_id long, pairs array<struct<pair: long, side: int>>, tokens binary")
     dealt = texts.select("doc_id", "tokens", F.inline("pairs")).repartition("pair").sortWithinPartitions("pair")
     links = components(dealt.mapInArrow(compare, "a long, b long"))
     known = sets.join(links.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("lo", "hi", F.coalesce("component", "doc_id").alias("found"))
