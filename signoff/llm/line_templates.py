@@ -78,7 +78,7 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 5, least_u
         found.where((F.col("documents") >= least_documents) & (F.col("unlike") >= F.greatest(F.lit(2), least_unlike * F.col("documents")))).select("template")
     )
     marked = rows.join(recurring, "template", "left_semi").groupBy(F.col("key").alias("_key")).agg(F.collect_set("template").alias("_gone"))
-    joined = keyed.select("_key", *names).join(marked, "_key", "left").drop("_key")
+    joined = keyed.select("_key", *names).join(marked.hint("merge"), "_key", "left").drop("_key")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -132,5 +132,5 @@ def repeat_documents(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3
     begins = pieces.where("first_word = 0").groupBy(F.col("_row._key").alias("_key"))
     times = begins.agg(F.ceil(F.count("*") / F.count_distinct("_row.copy")).cast("int").alias("_times"))
     keyed = documents.withColumn("_key", F.xxhash64("doc_id", "source", "text"))
-    repeated = keyed.join(times, "_key").withColumn("_time", F.explode(F.sequence(F.lit(1), "_times")))
+    repeated = keyed.join(times.hint("merge"), "_key").withColumn("_time", F.explode(F.sequence(F.lit(1), "_times")))
     return repeated.select(*documents.columns)

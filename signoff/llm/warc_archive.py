@@ -73,7 +73,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     kind = F.when((F.col("payload_bytes") >= least_bytes) & (F.col("id") != F.col("newest")), "revisit").otherwise("response")
     headers = described.join(newest, "key").select("key", record_header(kind, date).alias("header"))
     headers.write.parquet(f"{folder}/headers")
-    chosen = rows.select("key", "id", "payload").join(newest.withColumnRenamed("newest", "id"), ["key", "id"], "left_semi")
+    chosen = rows.select("key", "id", "payload").join(newest.withColumnRenamed("newest", "id").hint("merge"), ["key", "id"], "left_semi")
     chosen.dropDuplicates(["key", "id"]).drop("id").write.parquet(f"{folder}/payloads")
 
 
