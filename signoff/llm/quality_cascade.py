@@ -43,8 +43,12 @@ def repeated_words(words: Column) -> Column:
 
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(bound(bound(placed, starts), total))
 
-    windows = F.transform(F.sequence(F.lit(1), F.size(words) - (WINDOW - 1)), lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
-    return F.when(F.size(words) < WINDOW, 0).otherwise(bound(windows, covered)).cast("long")
+    def windows(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(hashes) - WINDOW)
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW)]))
+
+    hashed = F.transform(words, lambda w: F.xxhash64(w))
+    return F.when(F.size(words) < WINDOW, 0).otherwise(bound(bound(hashed, windows), covered)).cast("long")
 
 
 def repeated_lines(text: Column) -> Column:
