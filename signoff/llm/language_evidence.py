@@ -89,7 +89,8 @@ def fit_trigrams(labelled: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
     table = np.full((BUCKETS, len(languages) + 1), 0.5)
     for r in counts.collect():
         table[r["bucket"], r["language"]] += r["n"]
-    return np.log(table / table.sum(axis=0)).astype(np.float32)
+    # Half of every model is an even spread, so codes and numbers in a text weigh little against its words.
+    return np.log(0.5 * table / table.sum(axis=0) + 0.5 / BUCKETS).astype(np.float32)
 
 
 def with_text_evidence(rows: DataFrame, model: np.ndarray, name: str = "_text") -> DataFrame:
