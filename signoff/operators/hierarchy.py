@@ -38,7 +38,7 @@ def _links(workers: DataFrame) -> DataFrame:
     )
 
 
-def management_chain(workers: DataFrame, max_rounds: int = 64) -> DataFrame:
+def management_chain(workers: DataFrame) -> DataFrame:
     """Per record: how its chain ends ('top', 'dangling' or 'cycle'), its depth and last record."""
     spark = workers.sparkSession
     checkpoint_root(spark)
@@ -56,7 +56,7 @@ def management_chain(workers: DataFrame, max_rounds: int = 64) -> DataFrame:
         .checkpoint()
     )
     done_count = state.filter("done").count()
-    for _ in range(max_rounds):
+    while True:
         finished = state.filter("done")
         open_ = state.filter(~F.col("done"))
         hop = state.select(
@@ -83,7 +83,7 @@ def management_chain(workers: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
-def ancestor_pairs(workers: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def ancestor_pairs(workers: DataFrame) -> DataFrame:
     """Every (worker_id, ancestor_id) pair: records reached by following managers, until the chain ends or repeats.
 
     A record is never its own ancestor. Each round moves every open walk one
@@ -114,7 +114,7 @@ def ancestor_pairs(workers: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     )
     seen = frontier.filter("_cyclic").select("worker_id", "ancestor_id")
     level = 1
-    while level < max_rounds and not frontier.isEmpty():
+    while not frontier.isEmpty():
         grown = (
             frontier.join(step, frontier["ancestor_id"] == step["_from"], "inner")
             .select("worker_id", F.col("_to").alias("ancestor_id"), "_cyclic")

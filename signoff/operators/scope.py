@@ -156,6 +156,22 @@ def request_current_snapshot(requests: DataFrame) -> DataFrame:
     return latest.join(counts, "pr_id").select(*cols, "snapshots")
 
 
+def current_extracts(extracts: DataFrame) -> DataFrame:
+    """Per request its extract with the latest time, ties going to the largest id, unchanged; ``snapshots`` counts its ids.
+
+    The arrival order does not matter and extracts that are sent again change nothing. Only keys and
+    ids are grouped; the wide rows are picked by a join, so a request with very many extracts never
+    meets in one task.
+    """
+    extracts = extracts.dropDuplicates(["pr_id", "extract_id"])
+    newest = extracts.groupBy(F.col("pr_id").alias("_pr")).agg(
+        F.max(F.struct("extract_date_time", "extract_id"))["extract_id"].alias("_extract"), F.count("*").alias("snapshots")
+    )
+    columns = [F.col(c) for c in ("pr_id", "extract_id", "extract_date_time", *REQUEST_COLUMNS[1:])]
+    match = F.col("pr_id").eqNullSafe(F.col("_pr")) & (F.col("extract_id") == F.col("_extract"))
+    return extracts.join(newest, match).select(*columns, "snapshots")
+
+
 def qualifying_links(tickets: DataFrame, policy: ApprovalPolicy = APPROVAL) -> DataFrame:
     """Ticket rows that link a request directly to a software component."""
     return tickets.filter(

@@ -1,33 +1,53 @@
 """Scheduled jobs that publish the audit reports.
 
-Outputs are partitioned Parquet tables written with dynamic partition
-overwrite: a run writes only its own partition (``run_id`` or
-``run_date``), and Spark's commit protocol stages the new files and swaps
-the partition in when the job commits. A rerun of the same run replaces its
-partition and leaves every other partition untouched; a run that fails or
-is stopped before committing leaves the earlier output as it was.
+Every attempt writes its reports to new folders. One small pointer file per run then names them, and
+replacing that file by a rename switches all of a run's reports at once. A run that fails before the
+rename leaves the earlier output as it was, and a rerun with an empty report leaves no old rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from signoff.plans import reports
+from signoff.session import file_system, stable_name
 from signoff.sources.tables import ChangeTables
 
 
-def replace_partition(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` into ``path``, replacing only the partitions it contains."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def publish(spark: SparkSession, root: str, run: str, frames: dict[str, DataFrame]) -> None:
+    """Write each report of ``frames`` to a new folder and make them the current output of ``run``."""
+    attempt = uuid.uuid4().hex
+    lines = []
+    for report, df in frames.items():
+        folder = f"{root}/data/{report}/{attempt}"
+        df.write.parquet(folder)
+        lines.append(json.dumps({"run": run, "report": report, "folder": folder}))
+    fs, new = file_system(spark, f"{root}/attempts/{attempt}.json")
+    out = fs.create(new, True)
+    out.write(bytearray("\n".join(lines).encode()))
+    out.close()
+    _, current = file_system(spark, f"{root}/current/{stable_name(run)}.json")
+    fs.mkdirs(current.getParent())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(current.toUri(), spark._jsc.hadoopConfiguration()).rename(new, current, overwrite)
+
+
+def published(spark: SparkSession, root: str, report: str, schema: StructType, run: str | None = None) -> DataFrame:
+    """The current rows of ``report``, of one run or of all runs."""
+    fs, current = file_system(spark, f"{root}/current")
+    folders = []
+    if fs.exists(current):
+        rows = spark.read.schema("run string, report string, folder string").json(f"{root}/current").collect()
+        folders = [r["folder"] for r in rows if r["report"] == report and run in (None, r["run"])]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def publish_reports(spark: SparkSession, tables: ChangeTables, output_root: str, run_id: str) -> DataFrame:
@@ -41,12 +61,12 @@ def publish_reports(spark: SparkSession, tables: ChangeTables, output_root: str,
         tables.pull_requests, tables.workers, tables.related_tickets, tables.work_documents, tables.work_tasks
     )
     rejection = reports.rejection_report(tables.pull_requests, tables.workers, tables.work_documents)
-    counts = []
-    for name, df in (("approval_readiness", approval), ("rejection", rejection)):
-        path = os.path.join(output_root, name)
-        replace_partition(df.withColumn("run_id", F.lit(run_id)), path, "run_id")
-        written = spark.read.parquet(path).filter(F.col("run_id") == F.lit(run_id)).count()
-        counts.append((name, written))
+    frames = {
+        "approval_readiness": approval.withColumn("run_id", F.lit(run_id)),
+        "rejection": rejection.withColumn("run_id", F.lit(run_id)),
+    }
+    publish(spark, output_root, run_id, frames)
+    counts = [(name, published(spark, output_root, name, df.schema, run_id).count()) for name, df in frames.items()]
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
@@ -61,6 +81,5 @@ def append_readiness_history(
         tables.pull_requests, tables.workers, tables.related_tickets, tables.work_documents, tables.work_tasks
     )
     dated = report.select(F.lit(run_date).cast("date").alias("run_date"), *report.columns)
-    replace_partition(dated, history_path, "run_date")
-    history = spark.read.parquet(history_path)
-    return history.filter(F.col("run_date") == F.lit(run_date)).select("run_date", *report.columns)
+    publish(spark, history_path, run_date.isoformat(), {"approval_readiness": dated})
+    return published(spark, history_path, "approval_readiness", dated.schema, run_date.isoformat())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signoff.operators import checks, directory, hierarchy, history, quality, scope
 from signoff.plans import jobs, mining, reports, rollups
-from signoff.session import stable_name, work_root
+from signoff.session import checkpoint_root, qualified, stable_name, work_root
 from signoff.sources import ingest
 from signoff.sources.tables import TABLE_NAMES, load_change_tables, read_table, table_path
 from signoff.streaming import jobs as stream_jobs
@@ -157,7 +157,7 @@ def latest_document_per_type(spark: SparkSession, base: str) -> DataFrame:
 
 def report_table_path(spark: SparkSession, report: str, base: str) -> str:
     """Where a report over the tables in ``base`` is written: the session's work folder."""
-    return os.path.join(work_root(spark), "tables", report, stable_name(os.path.abspath(base)))
+    return os.path.join(work_root(spark), "tables", report, stable_name(qualified(spark, base)))
 
 
 def approval_readiness_report(spark: SparkSession, base: str) -> DataFrame:
@@ -170,20 +170,22 @@ def approval_readiness_report(spark: SparkSession, base: str) -> DataFrame:
         _t(spark, base, "work_tasks"),
     )
     path = report_table_path(spark, "approval_readiness_report", base)
-    report.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    jobs.publish(spark, path, "latest", {"report": report})
+    return jobs.published(spark, path, "report", report.schema)
 
 
 def rejection_report(spark: SparkSession, base: str) -> DataFrame:
     """Compute the rejection report over ``base`` and write it to its table, in scheduled-start order.
 
     The table's files hold consecutive ranges of the sort. Reading files back
-    does not keep row order, so the ordered plan itself is returned.
+    does not keep row order, so the ordered rows are checkpointed once, then written and returned.
     """
     report = reports.rejection_report(
         _t(spark, base, "pull_requests"), _t(spark, base, "workers"), _t(spark, base, "work_documents")
     )
-    report.write.mode("overwrite").parquet(report_table_path(spark, "rejection_report", base))
+    checkpoint_root(spark)
+    report = report.checkpoint()
+    jobs.publish(spark, report_table_path(spark, "rejection_report", base), "latest", {"report": report})
     return report
 
 
@@ -363,7 +365,8 @@ def readiness_by_management_chain(spark: SparkSession, base: str) -> DataFrame:
 
 def change_tables_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Load the five change extracts in ``base`` into tables under the session's work folder."""
-    target = os.path.join(work_root(spark), "ingest", stable_name(os.path.abspath(base)))
+    # Refreshed extracts are another version, loaded into tables of their own.
+    target = os.path.join(work_root(spark), "ingest", ingest.extract_version(spark, base))
     return ingest.ingest_change_tables(spark, base, target)
 
 
@@ -371,12 +374,12 @@ def audit_reports_run(spark: SparkSession, base: str, run_id: str | None = None)
     """Publish both reports over the tables in ``base`` as one run (rerunning replaces it)."""
     output = os.path.join(work_root(spark), "reports")
     tables = load_change_tables(spark, base)
-    return jobs.publish_reports(spark, tables, output, run_id or stable_name(os.path.abspath(base)))
+    return jobs.publish_reports(spark, tables, output, run_id or stable_name(qualified(spark, base)))
 
 
 def readiness_history_append(spark: SparkSession, base: str, run_date: dt.date | None = None) -> DataFrame:
     """Add today's (or ``run_date``'s) approval readiness report to the history table."""
-    history = os.path.join(work_root(spark), "readiness_history", stable_name(os.path.abspath(base)))
+    history = os.path.join(work_root(spark), "readiness_history", stable_name(qualified(spark, base)))
     tables = load_change_tables(spark, base)
     return jobs.append_readiness_history(spark, tables, history, run_date or dt.datetime.now(dt.timezone.utc).date())
 
@@ -385,7 +388,7 @@ def readiness_history_append(spark: SparkSession, base: str, run_date: dt.date |
 
 
 def _stream_root(spark: SparkSession, job: str, base: str) -> str:
-    return os.path.join(work_root(spark), "streams", job, stable_name(os.path.abspath(base)))
+    return os.path.join(work_root(spark), "streams", job, stable_name(qualified(spark, base)))
 
 
 def _sources(base: str) -> dict[str, str]:
@@ -445,8 +448,8 @@ approval_readiness_incremental = _view_job(
 
 
 def request_current_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """One current row per request, replacing older snapshots."""
-    return scope.request_current_snapshot(_t(spark, base, "pull_requests"))
+    """One current row per request: its newest extract, and how many distinct extracts it had."""
+    return scope.current_extracts(spark.read.parquet(table_path(base, "request_extracts")))
 
 
 def notice_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -66,6 +66,18 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/signoff"
 
 
+def file_system(spark: SparkSession, path: str):
+    """(Hadoop file system of ``path``, its qualified Hadoop path): any store Spark reads, not just local disks."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(p)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, the same from every working directory for a URI or absolute path."""
+    return file_system(spark, path)[1].toString()
+
+
 def stable_name(*parts: str) -> str:
     """A short, stable folder name for a job's output, derived from its inputs."""
     import hashlib

@@ -11,12 +11,11 @@ the same code serves scheduled batch runs and continuous arrival.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signoff.session import file_system, stable_name
 from signoff.sources.tables import SCHEMAS, TABLE_NAMES, read_table, table_path
 
 
@@ -32,16 +31,30 @@ def stream_files(spark: SparkSession, path: str, name: str, max_files_per_trigge
     except AnalysisException as e:
         if "UNABLE_TO_INFER_SCHEMA" not in str(e) and "PATH_NOT_FOUND" not in str(e):
             raise
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # A file counts as new whatever its modification time, so one that arrives late is loaded too.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    fs, full = file_system(spark, path)
+    if fs.exists(full) and not fs.getFileStatus(full).isDirectory():
         # The file source watches folders; a single file is watched through its folder.
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path) or "."
+        reader = reader.option("pathGlobFilter", full.getName())
+        path = full.getParent().toString()
     return reader.parquet(path)
 
 
+def extract_version(spark: SparkSession, base: str, names=TABLE_NAMES) -> str:
+    """A name for the extract files in ``base`` as they are now: it changes when a file is added or refreshed."""
+    seen = []
+    for name in names:
+        fs, path = file_system(spark, table_path(base, name))
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return stable_name(*sorted(seen))
+
+
 def load_stream_to_table(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Append a stream to a Parquet table until all present input is loaded."""
     query = (
@@ -62,21 +75,23 @@ def ingest_change_tables(
     """Load each change table from ``source_base`` into ``target_base/<name>``.
 
     Returns one row per table with the rows in its source files and in its
-    written table.
+    written table, and fails if they differ.
     """
     rows = []
     for name in names:
         source = table_path(source_base, name)
-        target = os.path.join(target_base, name)
-        load_stream_to_table(stream_files(spark, source, name), target, os.path.join(target_base, "_checkpoints", name))
+        target = f"{target_base}/{name}"
+        load_stream_to_table(stream_files(spark, source, name), target, f"{target_base}/_checkpoints/{name}")
         read = read_table(spark, source, name).count()
         written = spark.read.schema(SCHEMAS[name]).parquet(target).count()
+        if read != written:
+            raise RuntimeError(f"{name}: {read} rows in the extract, {written} in the loaded table")
         rows.append((name, read, written))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
 def written_table(spark: SparkSession, target_base: str, name: str) -> DataFrame:
     """A table written by :func:`ingest_change_tables`, with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(target_base, name)).select(
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{target_base}/{name}").select(
         *[F.col(c) for c in SCHEMAS[name].fieldNames()]
     )

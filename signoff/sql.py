@@ -14,11 +14,9 @@ _PACKAGES = ("signoff.operators", "signoff.plans", "signoff.streaming", "signoff
 
 # Stream jobs end equal to a batch job over the complete tables, so they share its statement.
 SAME_AS: dict[str, str] = {
-    "latest_notice_stream": "latest_allowed_notice",
     "document_checklist_stream": "document_checklist",
     "task_checklist_stream": "task_checklist",
     "request_snapshot_stream_dedup": "distinct_request_snapshots",
-    "rejection_report_stream": "rejection_report",
     "approval_readiness_incremental": "approval_readiness_report",
 }
 

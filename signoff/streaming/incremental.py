@@ -34,11 +34,10 @@ import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signoff.session import checkpoint_root
+from signoff.session import checkpoint_root, file_system
 from signoff.sources.ingest import stream_files
 from signoff.sources.tables import SCHEMAS
 
@@ -182,10 +181,9 @@ class IncrementalResult:
 
 
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    # Only a missing store is empty; a damaged one must fail, or its result would be emptied.
+    fs, full = file_system(spark, path)
+    return spark.read.parquet(path) if fs.exists(full) else None
 
 
 def directory_affected(tagged_workers: DataFrame, stored: Mapping[str, DataFrame], buckets: int) -> DataFrame:

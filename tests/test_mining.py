@@ -164,7 +164,7 @@ def test_current_snapshot_against_brute_force(spark, folder):
     snaps = defaultdict(set)
     for r in spark_rows(reqs):
         snaps[r[0]].add(r)
-    got = {r[0]: r for r in spark_rows(runs.request_current_snapshot(spark, base))}
+    got = {r[0]: r for r in spark_rows(runs.scope.request_current_snapshot(read_table(spark, table_path(base, "pull_requests"), "pull_requests")))}
     assert set(got) == set(snaps)
     i_sub, i_end, i_start = cols.index("submit_date_time"), cols.index("scheduled_end_date_time"), cols.index(
         "scheduled_start_date_time")

@@ -9,9 +9,11 @@ from conftest import sf_dir
 from signoff import runs
 from signoff.sql import SAME_AS, all_expected_sql
 
-WRITING = {"change_tables_ingest", "audit_reports_run", "work_documents_stream_load", "hourly_notice_counts_stream"}
+WRITING = {"change_tables_ingest", "work_documents_stream_load", "hourly_notice_counts_stream"}
 BATCH_JOBS = sorted(set(all_expected_sql()) - set(SAME_AS) - WRITING) + [
-    "review_turnaround_percentiles", "approx_authors_by_month", "audit_sample_by_org",
+    "review_turnaround_percentiles", "approx_authors_by_month", "audit_sample_by_org", "latest_rejection_notice", "latest_allowed_notice",
+    "notice_ties", "rejection_report_display", "rejections_by_manager", "monthly_rejections_by_org",
+    "rejections_missing_from_report",
 ]
 
 
@@ -32,7 +34,8 @@ def test_no_python_and_no_pair_explosion(spark, name):
 @pytest.mark.parametrize("name", ["approval_readiness_report", "rejection_report", "document_checklist",
                                   "task_checklist", "independent_review_coverage"])
 def test_reports_use_hash_aggregation(spark, name):
-    df = _approval_plan(spark) if name == "approval_readiness_report" else getattr(runs, name)(spark, sf_dir("sf0.001"))
+    plans = {"approval_readiness_report": _approval_plan, "rejection_report": _rejection_plan}
+    df = plans[name](spark) if name in plans else getattr(runs, name)(spark, sf_dir("sf0.001"))
     assert "SortAggregate" not in plan_text(df)
 
 
@@ -44,11 +47,19 @@ def _approval_plan(spark):
     return approval_readiness_report(t.pull_requests, t.workers, t.related_tickets, t.work_documents, t.work_tasks)
 
 
+def _rejection_plan(spark):
+    from signoff.plans.reports import rejection_report
+    from signoff.sources.tables import load_change_tables
+
+    t = load_change_tables(spark, sf_dir("sf0.001"))
+    return rejection_report(t.pull_requests, t.workers, t.work_documents)
+
+
 def test_scope_filters_reach_the_scan(spark):
     text = plan_text(_approval_plan(spark))
     assert "EqualTo(status,Finished)" in text
     assert "EqualTo(relationship_type,Direct)" in text
-    text = plan_text(runs.rejection_report(spark, sf_dir("sf0.001")))
+    text = plan_text(_rejection_plan(spark))
     assert "EqualTo(status,Rejection)" in text and "EqualTo(document_type,Rejection Notice)" in text
 
 

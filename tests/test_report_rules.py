@@ -282,13 +282,15 @@ def test_display_headers(spark):
 def test_report_jobs_write_their_tables(spark):
     from conftest import sf_dir
     from signoff import runs
+    from signoff.plans import jobs
 
     base = sf_dir("sf0.001")
     approval = runs.approval_readiness_report(spark, base)
-    written = spark.read.parquet(runs.report_table_path(spark, "approval_readiness_report", base))
+    path = runs.report_table_path(spark, "approval_readiness_report", base)
+    written = jobs.published(spark, path, "report", approval.schema)
     assert approval.count() == written.count() > 0
     rejections = runs.rejection_report(spark, base)
-    written = spark.read.parquet(runs.report_table_path(spark, "rejection_report", base))
+    written = jobs.published(spark, runs.report_table_path(spark, "rejection_report", base), "report", rejections.schema)
     from collections import Counter
 
     assert Counter(map(tuple, rejections.collect())) == Counter(map(tuple, written.collect()))
