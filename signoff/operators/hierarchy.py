@@ -9,18 +9,15 @@ hierarchy, never with its size:
   jumps to its current target's target, so after ``k`` rounds it has
   followed ``2**k`` links. A round that finishes no chain proves that the
   remaining records run into a cycle.
-* :func:`ancestor_pairs` expands (record, ancestor) pairs one level per
-  round; walks that run into a cycle drop pairs already found, so they stop
-  at the first repeat.
+* :func:`credit_managers` sums figures up the hierarchy the same way, one row
+  per record in every round, and treats each cycle as a group.
 
-Each round is checkpointed or written into the session's checkpoint folder
-to cut the lineage; the driver only sees one count per round.
+Each round is checkpointed into the session's checkpoint folder to cut the
+lineage; the driver only sees one count per round.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,71 +80,113 @@ def management_chain(workers: DataFrame) -> DataFrame:
     )
 
 
-def ancestor_pairs(workers: DataFrame) -> DataFrame:
-    """Every (worker_id, ancestor_id) pair: records reached by following managers, until the chain ends or repeats.
+def _double_jumps(walks: DataFrame) -> DataFrame:
+    """Every walk (worker_id, target, smallest record met ``low``) followed twice as far."""
+    hop = walks.select(F.col("worker_id").alias("_w"), F.col("target").alias("_t"), F.col("low").alias("_l"))
+    return (
+        walks.join(hop, F.col("target") == F.col("_w"))
+        .select("worker_id", F.col("_t").alias("target"), F.least("low", "_l").alias("low"))
+        .checkpoint()
+    )
+
+
+def cycle_members(links: DataFrame) -> DataFrame:
+    """(worker_id, cycle) for the records that lie on a cycle; ``cycle`` is its smallest member.
 
-    A record is never its own ancestor. Each round moves every open walk one
-    link up and writes only the new pairs, as one partition of a table in the
-    session's checkpoint folder; the result is that table, so no round
-    rewrites the pairs of earlier ones. Only walks that run into a cycle
-    (found first by :func:`management_chain`) can repeat a record, so only
-    they are checked against the pairs already found.
+    ``links`` has worker_id and next_id, of walks that never end. Jumps are doubled until the records they
+    land on no longer get fewer: those are the cycles. Walks among them alone then find each smallest member.
     """
-    spark = workers.sparkSession
-    out = checkpoint_root(spark).rstrip("/") + f"/ancestor-pairs-{uuid.uuid4().hex}"
-    links = _links(workers).filter(F.col("next_id").isNotNull()).select("worker_id", "next_id").checkpoint()
-    step = links.select(F.col("worker_id").alias("_from"), F.col("next_id").alias("_to"))
-    cyclic = management_chain(workers).filter(F.col("status") == F.lit("cycle")).select(
-        "worker_id", F.lit(True).alias("_cyclic")
-    )
+    start = links.select("worker_id", F.col("next_id").alias("target"), F.col("next_id").alias("low")).checkpoint()
+    walks, before, now = start, None, start.select("target").distinct().count()
+    while now != before:
+        walks, before = _double_jumps(walks), now
+        now = walks.select("target").distinct().count()
+    members = walks.select(F.col("target").alias("worker_id")).distinct()
+    walks = start.join(members, "worker_id", "left_semi").checkpoint()
+    total = F.sum(F.col("low").cast("decimal(38,0)"))
+    before, now = None, walks.agg(total).first()
+    while now != before:
+        walks, before = _double_jumps(walks), now
+        now = walks.agg(total).first()
+    return walks.select("worker_id", F.col("low").alias("cycle"))
+
+
+def sums_below(links: DataFrame, own: DataFrame, values: list[str]) -> DataFrame:
+    """Per record, ``values`` of ``own`` summed over itself and all records below it.
+
+    ``links`` has every record with its next_id, NULL at the end of its walk; no walk may be endless.
+    Each round adds the sums of the records that stand as far below as the sums so far reach down, so the
+    distance doubles and no table is ever longer than the directory.
+    """
+    amounts = [F.coalesce(F.col(v), F.lit(0)).cast("bigint").alias(v) for v in values]
+    state = links.join(own, "worker_id", "left").select("worker_id", F.col("next_id").alias("target"), *amounts).checkpoint()
+    while not state.filter(F.col("target").isNotNull()).isEmpty():
+        lower = (
+            state.filter(F.col("target").isNotNull())
+            .groupBy(F.col("target").alias("_to"))
+            .agg(*[F.sum(v).alias(f"_{v}") for v in values])
+        )
+        hop = state.select(F.col("worker_id").alias("_w"), F.col("target").alias("_t"))
+        state = (
+            state.join(lower, F.col("worker_id") == F.col("_to"), "left")
+            .join(hop, F.col("target") == F.col("_w"), "left")
+            .select(
+                "worker_id", F.col("_t").alias("target"),
+                *[(F.col(v) + F.coalesce(F.col(f"_{v}"), F.lit(0))).alias(v) for v in values],
+            )
+            .checkpoint()
+        )
+    return state.drop("target")
+
 
-    def written(df: DataFrame, level: int) -> DataFrame:
-        path = f"{out}/level={level}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+def credit_managers(workers: DataFrame, own: DataFrame, values: list[str]) -> DataFrame:
+    """(worker_id, ``values``): what the records under each manager hold in ``own``, the manager's own left out.
 
-    frontier = written(
-        links.filter(F.col("next_id") != F.col("worker_id"))
-        .join(cyclic, "worker_id", "left")
-        .select("worker_id", F.col("next_id").alias("ancestor_id"), F.coalesce("_cyclic", F.lit(False)).alias("_cyclic")),
-        1,
+    A record counts once for every manager above it. The members of a cycle stand above one another, so
+    each is credited with all that leads into the cycle and all that its other members hold.
+    """
+    spark = workers.sparkSession
+    checkpoint_root(spark)
+    links = _links(workers).select("worker_id", "next_id").checkpoint()
+    endless = management_chain(workers).filter(F.col("status") == F.lit("cycle")).select("worker_id")
+    members = cycle_members(links.join(endless, "worker_id", "left_semi")).checkpoint()
+    # A cycle's members end the walks that run into it.
+    trees = links.join(members, "worker_id", "left").select(
+        "worker_id", F.when(F.col("cycle").isNull(), F.col("next_id")).alias("next_id")
     )
-    seen = frontier.filter("_cyclic").select("worker_id", "ancestor_id")
-    level = 1
-    while not frontier.isEmpty():
-        grown = (
-            frontier.join(step, frontier["ancestor_id"] == step["_from"], "inner")
-            .select("worker_id", F.col("_to").alias("ancestor_id"), "_cyclic")
-            .filter(F.col("ancestor_id") != F.col("worker_id"))
-        )
-        repeats_checked = (
-            grown.filter("_cyclic").join(seen, ["worker_id", "ancestor_id"], "left_anti").distinct()
+    sums = sums_below(trees, own, values).join(members, "worker_id", "left").checkpoint()
+    rings = sums.filter(F.col("cycle").isNotNull()).groupBy(F.col("cycle").alias("_ring")).agg(
+        *[F.sum(v).alias(f"_{v}") for v in values]
+    )
+    held = own.select("worker_id", *[F.col(v).alias(f"_own_{v}") for v in values])
+    return (
+        sums.join(rings, F.col("cycle") == F.col("_ring"), "left")
+        .join(held, "worker_id", "left")
+        .select(
+            "worker_id",
+            *[(F.coalesce(f"_{v}", v) - F.coalesce(F.col(f"_own_{v}"), F.lit(0))).cast("bigint").alias(v) for v in values],
         )
-        level += 1
-        frontier = written(grown.filter(~F.col("_cyclic")).unionByName(repeats_checked), level)
-        seen = seen.unionByName(frontier.filter("_cyclic").select("worker_id", "ancestor_id")).checkpoint()
-    return spark.read.parquet(out).select("worker_id", "ancestor_id")
+    )
 
 
 def readiness_by_management_chain(report: DataFrame, workers: DataFrame, ready: F.Column) -> DataFrame:
     """Approval readiness credited to every manager above each author.
 
     Report rows are first counted per matching directory record (all and
-    ready), then those counts are credited to each of the record's
-    ancestors, so the expansion is per record, not per report row.
+    ready), then those counts are summed up the hierarchy.
     """
     matches = (
         workers.filter(F.col("account").isNotNull())
         .select("worker_id", F.upper("account").alias("_key"))
     )
+    checkpoint_root(workers.sparkSession)
     per_record = (
         report.select(F.upper("author_id").alias("_key"), ready.alias("_ready"))
         .groupBy("_key")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.count_if("_ready").alias("_ready_rows"))
+        .agg(F.count(F.lit(1)).alias("report_rows"), F.count_if("_ready").alias("ready_rows"))
         .join(matches, "_key", "inner")
-        .select("worker_id", "_rows", "_ready_rows")
-    )
-    credited = ancestor_pairs(workers).join(per_record, "worker_id", "inner")
-    return credited.groupBy(F.col("ancestor_id").alias("manager_worker_id")).agg(
-        F.sum("_rows").cast("bigint").alias("report_rows"), F.sum("_ready_rows").cast("bigint").alias("ready_rows")
+        .select("worker_id", "report_rows", "ready_rows")
+        .checkpoint()
     )
+    credited = credit_managers(workers, per_record, ["report_rows", "ready_rows"])
+    return credited.filter(F.col("report_rows") > 0).withColumnRenamed("worker_id", "manager_worker_id")

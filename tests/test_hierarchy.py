@@ -3,7 +3,7 @@
 import random
 
 from builders import frame, worker
-from signoff.operators.hierarchy import ancestor_pairs, management_chain
+from signoff.operators.hierarchy import credit_managers, management_chain
 
 
 def test_chain_statuses(spark):
@@ -30,11 +30,19 @@ def test_long_chain_needs_few_rounds(spark):
     assert got[200] == 199 and got[1] == 0
 
 
-def test_ancestors_stop_at_repeats(spark):
-    rows = [worker(1, "top", None), worker(2, "a", 1), worker(6, "c1", 7), worker(7, "c2", 6), worker(8, "t", 6),
-            worker(9, "s", 9)]
-    pairs = {(r["worker_id"], r["ancestor_id"]) for r in ancestor_pairs(frame(spark, "workers", rows)).collect()}
-    assert pairs == {(2, 1), (6, 7), (7, 6), (8, 6), (8, 7)}
+def _credited(spark, managers, held):
+    """{manager: sum} of what the records below each manager hold."""
+    workers = frame(spark, "workers", [worker(i, f"w{i}", m) for i, m in managers.items()])
+    own = spark.createDataFrame(list(held.items()), "worker_id bigint, n bigint")
+    return {r["worker_id"]: r["n"] for r in credit_managers(workers, own, ["n"]).collect()}
+
+
+def test_credits_stop_at_repeats(spark):
+    managers = {1: None, 2: 1, 6: 7, 7: 6, 8: 6, 9: 9}
+    # 8 leads into the cycle 6 <-> 7, whose members stand above one another; 9 names itself.
+    assert _credited(spark, managers, {1: 1, 2: 10, 6: 100, 7: 1000, 8: 10000, 9: 5}) == {
+        1: 10, 2: 0, 6: 11000, 7: 10100, 8: 0, 9: 0
+    }
 
 
 def _walk(managers, w):
@@ -47,7 +55,7 @@ def _walk(managers, w):
     return out
 
 
-def test_ancestors_match_a_plain_walk_on_a_random_directory(spark):
+def test_credits_match_a_plain_walk_on_a_random_directory(spark):
     rng = random.Random(11)
     n = 120
     managers = {}
@@ -61,12 +69,18 @@ def test_ancestors_match_a_plain_walk_on_a_random_directory(spark):
             managers[i] = i                        # names itself
         else:
             managers[i] = rng.randint(1, n)        # may close cycles of any length
-    rows = [worker(i, f"w{i}", m) for i, m in managers.items()]
-    got = {(r["worker_id"], r["ancestor_id"]) for r in ancestor_pairs(frame(spark, "workers", rows)).collect()}
-    want = {(w, a) for w in managers for a in _walk(managers, w)}
-    assert got == want
+    held = {i: rng.randint(1, 1000) for i in managers if rng.random() < 0.7}
+    want = dict.fromkeys(managers, 0)
+    for w, n_held in held.items():
+        for a in _walk(managers, w):
+            want[a] += n_held
+    assert _credited(spark, managers, held) == want
+
+
+def test_long_chain_is_summed_to_its_top(spark):
+    managers = {i: i - 1 or None for i in range(1, 201)}
+    assert _credited(spark, managers, dict.fromkeys(managers, 1)) == {i: 200 - i for i in managers}
 
 
-def test_ancestors_of_a_directory_without_managers(spark):
-    rows = [worker(1, "a", None), worker(2, "b", None)]
-    assert ancestor_pairs(frame(spark, "workers", rows)).count() == 0
+def test_credits_of_a_directory_without_managers(spark):
+    assert _credited(spark, {1: None, 2: None}, {1: 3}) == {1: 0, 2: 0}
