@@ -67,16 +67,19 @@ def task_conditions(policy: ApprovalPolicy = APPROVAL) -> dict[str, Column]:
 
 
 def document_flags(documents: DataFrame, policy: ApprovalPolicy = APPROVAL, checks=DOCUMENT_CHECKS) -> DataFrame:
-    """One row per request key with one boolean per evidence check."""
+    """One boolean per evidence check, for each request key with a document of an evidence type."""
+    d = policy.documents
+    types = [d.work_instruction_type, d.backout_steps_type, d.client_approval_type, d.completion_proof_type]
     conds = document_conditions(policy)
-    return documents.groupBy("pr_id").agg(*[F.bool_or(conds[c]).alias(c) for c in checks])
+    evidence = documents.filter(F.col("work_info_type").isin(types))
+    return evidence.groupBy("pr_id").agg(*[F.bool_or(conds[c]).alias(c) for c in checks])
 
 
 def task_counts_by_assignee(tasks: DataFrame, policy: ApprovalPolicy = APPROVAL, checks=TASK_CHECKS) -> DataFrame:
-    """One row per (request key, assignee): qualifying tasks per review check (NULL assignees dropped)."""
+    """Per (request key, assignee) with a closed task: qualifying tasks per review check (NULL assignees dropped)."""
     conds = task_conditions(policy)
     return (
-        tasks.filter(F.col("assignee_id").isNotNull())
+        tasks.filter(F.col("assignee_id").isNotNull() & (F.col("status") == F.lit(policy.tasks.closed_status)))
         .groupBy(F.col("parent_id").alias("_own_pr"), F.col("assignee_id").alias("_own_assignee"))
         .agg(*[F.count_if(conds[c]).alias(f"{c}_own") for c in checks])
     )
@@ -107,10 +110,15 @@ def attach_documents(requests: DataFrame, flags: DataFrame) -> DataFrame:
 
 def attach_tasks(
     requests: DataFrame, tasks: DataFrame, policy: ApprovalPolicy = APPROVAL, checks=TASK_CHECKS,
-    author: str = "author_id",
+    author: str = "author_id", only: DataFrame | None = None,
 ) -> DataFrame:
-    """Left join per-request task counts and the author's own counts, keeping requests without tasks."""
+    """Left join per-request task counts and the author's own counts, keeping requests without tasks.
+
+    ``only`` names the request keys (pr_id) whose tasks can matter, where these are few.
+    """
     own = task_counts_by_assignee(tasks, policy, checks)
+    if only is not None:
+        own = own.join(only.withColumnRenamed("pr_id", "_own_pr"), "_own_pr", "left_semi")
     counted = requests.join(task_counts(tasks, policy, checks, own), "pr_id", "left")
     on = (F.col("pr_id") == F.col("_own_pr")) & (F.col(author) == F.col("_own_assignee"))
     return counted.join(own, on, "left").drop("_own_pr", "_own_assignee")

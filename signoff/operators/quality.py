@@ -252,13 +252,9 @@ def evidence_first_arrival(documents: DataFrame, policy: ApprovalPolicy = APPROV
     for c in DOCUMENT_CHECKS:
         any_ok = any_ok | conds[c]
     return (
-        documents.groupBy("pr_id")
-        .agg(
-            F.bool_or(any_ok).alias("_any"),
-            *[F.min(F.when(conds[c], F.col("submit_date_time"))).alias(f"{c}_at") for c in DOCUMENT_CHECKS],
-        )
-        .filter(F.col("_any"))
-        .drop("_any")
+        documents.filter(any_ok)
+        .groupBy("pr_id")
+        .agg(*[F.min(F.when(conds[c], F.col("submit_date_time"))).alias(f"{c}_at") for c in DOCUMENT_CHECKS])
     )
 
 

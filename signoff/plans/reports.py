@@ -166,8 +166,12 @@ def approval_readiness_report(
     """
     base = readiness_base(requests, tickets, policy)
     # Request-keyed joins first, while the base is partitioned by request; the author-keyed lookup last.
-    joined = K.attach_documents(base, K.document_flags(documents, policy))
-    joined = K.attach_tasks(joined, tasks, policy)
+    # Where the audited keys are small enough to broadcast, the optimizer moves both semi joins below the
+    # aggregates, so only audited requests' rows are aggregated. Beyond that size the aggregates come first
+    # and shrink each request to a row per task before anything is shuffled.
+    audited = approval_scope(requests, policy).select("pr_id")
+    joined = K.attach_documents(base, K.document_flags(documents, policy).join(audited, "pr_id", "left_semi"))
+    joined = K.attach_tasks(joined, tasks, policy, only=audited)
     joined = lookup_account(joined, author_managers(workers))
     docs = K.document_statuses(policy)
     revs = K.task_statuses(policy)

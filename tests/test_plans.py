@@ -59,10 +59,20 @@ def test_scope_filters_reach_the_scan(spark):
     text = plan_text(_approval_plan(spark))
     assert "EqualTo(status,Finished)" in text
     assert "EqualTo(relationship_type,Direct)" in text
+    assert "In(work_info_type" in text and "EqualTo(status,Closed)" in text
     text = plan_text(_rejection_plan(spark))
     assert "EqualTo(status,Rejection)" in text and "EqualTo(document_type,Rejection Notice)" in text
 
 
+def test_only_audited_requests_are_aggregated(spark):
+    # Tree of the plan: children are indented further than their parents.
+    plan = _approval_plan(spark)._jdf.queryExecution().executedPlan().toString().splitlines()
+    for column in ("work_info_type", "assignee_id"):
+        scan = next(k for k, line in enumerate(plan) if "FileScan" in line and column in line)
+        above = [line for line in plan[:scan] if "HashAggregate" in line or "LeftSemi" in line]
+        assert "LeftSemi" in above[-1], f"{column}: rows are aggregated before the semi join"
+
+
 def test_scans_read_only_needed_columns(spark):
     text = plan_text(runs.latest_notice_time(spark, sf_dir("sf0.001")))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
