@@ -3,11 +3,13 @@
 A line is parsed to a fixed depth: its number of tokens, then its leading tokens. Below that, variable
 fields are generalised: tokens with digits always, and one half of the remaining tokens at a time, so
 lines that differ within one half share a template. Templates that recur across unlike documents are
-boilerplate, and their lines go.
+boilerplate, and their lines go. The sentences of a line are parsed too, so that a passage goes from the
+midst of a line that is otherwise a document's own.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -23,6 +25,14 @@ LEADING = 3
 # Lines from this length on may hold a variable field that has no digit.
 GENERALISED = 12
 FIELD = re.compile(r"\S*\d\S*")
+# Where a line is cut into sentences; the white space between them is kept.
+BREAK = re.compile(r"(?<=[.!?])(\s+)")
+# Shorter sentences recur by chance; they go only from between others that do.
+SENTENCE = 5
+# Documents whose number of words differs by at least e ** (4 / 7), or 1.8 times, are no copies of one another.
+SIZES, UNLIKE_SIZES = 7, 4
+# Recurring sentences in a row that make a passage hold at least this many words.
+PASSAGE = 20
 
 
 def line_templates(line: str) -> list[int]:
@@ -37,63 +47,123 @@ def line_templates(line: str) -> list[int]:
     return [xxhash.xxh3_64_intdigest(f"{len(tokens)} {' '.join(s)}") - (1 << 63) for s in shapes]
 
 
+def sentence_template(sentence: str) -> int | None:
+    """Hash of a sentence's template; none for a short one."""
+    tokens = FIELD.sub("*", sentence).split()
+    return xxhash.xxh3_64_intdigest(f"sentence {' '.join(tokens)}") - (1 << 63) if len(tokens) >= SENTENCE else None
+
+
+def without_passages(line: str, gone: set[int]) -> tuple[str, int]:
+    """``line`` without its runs of recurring sentences, and how many runs those were."""
+    parts = BREAK.split(line)
+    found = [sentence_template(x) for x in parts[::2]]
+    kept, cut, k = [], 0, 0
+    while k < len(found):
+        end = k
+        if found[k] in gone:
+            ahead = k
+            while ahead < len(found) and (found[ahead] is None or found[ahead] in gone):
+                ahead += 1
+                if found[ahead - 1] is not None:
+                    end = ahead
+        if end > k and sum(len(x.split()) for x in parts[2 * k : 2 * end : 2]) >= PASSAGE:
+            cut += 1
+        else:
+            end = max(end, k + 1)
+            kept += parts[2 * k : 2 * end]
+        k = end
+    return ("".join(kept).rstrip() if cut else line), cut
+
+
 def template_rows(keyed: DataFrame) -> DataFrame:
-    """(key, template, beside): each document's templates, with the leaf of its longest other line.
+    """(key, template, sentence, beside, size): each document's templates, and what tells unlike documents apart.
 
-    Copies of one document have the same line beside a template; documents that merely share the line
+    ``beside`` is the leaf of the document's longest other line and ``size`` the order of its number of
+    words. Copies of one document agree in both, edited ones in most; documents that merely share a line
     do not.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, templates, beside = [], [], []
+            keys, templates, sentence, beside, sizes = [], [], [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 lines = set((text or "").split("\n"))
                 longest = sorted(lines, key=lambda x: (-len(x), x))[:2]
                 leaf = [xxhash.xxh3_64_intdigest(" ".join(x.split(None, LEADING)[:LEADING])) - (1 << 63) for x in longest]
+                size = int(SIZES * math.log(1 + len((text or "").split())))
+                inner: set[int | None] = set()
                 for line in lines:
                     found = line_templates(line)
-                    keys += [key] * len(found)
                     templates += found
                     beside += [leaf[-1] if line == longest[0] else leaf[0]] * len(found)
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(x, np.int64)) for x in (keys, templates, beside)], ["key", "template", "beside"])
-
-    return keyed.select("_key", "text").mapInArrow(parse, "key long, template long, beside long")
-
-
-def drop_recurring_lines(documents: DataFrame, least_documents: int = 5, least_unlike: float = 0.25) -> DataFrame:
-    """``documents`` without the lines whose template recurs; adds ``lines_dropped``.
-
-    A template recurs if ``least_documents`` documents hold it and at least the share ``least_unlike``
-    of them are unlike one another, so whole copies of a document keep their text. Every document
+                    sentence += [False] * len(found)
+                    parts = BREAK.split(line)[::2]
+                    if len(parts) > 1:
+                        inner.update(map(sentence_template, parts))
+                inner.discard(None)
+                templates += inner
+                beside += [leaf[0]] * len(inner)
+                sentence += [True] * len(inner)
+                keys += [key] * (len(templates) - len(keys))
+                sizes += [size] * (len(templates) - len(sizes))
+            longs = [pa.array(np.array(x, np.int64)) for x in (keys, templates, beside)]
+            arrays = [*longs[:2], pa.array(sentence, pa.bool_()), longs[2], pa.array(sizes, pa.int32())]
+            yield pa.RecordBatch.from_arrays(arrays, ["key", "template", "sentence", "beside", "size"])
+
+    return keyed.select("_key", "text").mapInArrow(parse, "key long, template long, sentence boolean, beside long, size int")
+
+
+def drop_recurring_lines(
+    documents: DataFrame, least_documents: int = 5, least_unlike: float = 0.25, least_sharing: int = 3
+) -> DataFrame:
+    """``documents`` without the lines and passages whose templates recur; adds ``lines_dropped`` and ``passages_dropped``.
+
+    A line's template recurs if ``least_documents`` documents hold it, a sentence's if ``least_sharing`` do,
+    and these documents are unlike: their sizes differ widely or, for a line, at least the share
+    ``least_unlike`` of them have another line beside it. Whole copies of a document, edited ones too, thus
+    keep their text. Every document
     stays, with an empty text if nothing is left. Null texts stay null. Lines of fewer than three
     tokens are never dropped. Other columns pass through; ``n_chars``, if there, follows the text.
     """
     names = documents.columns
     keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
     rows = stored(template_rows(keyed))
-    sides = rows.groupBy("template", "beside").agg(F.count("*").alias("n"))
-    found = sides.groupBy("template").agg(F.sum("n").alias("documents"), F.count("*").alias("unlike"))
-    recurring = stored(
-        found.where((F.col("documents") >= least_documents) & (F.col("unlike") >= F.greatest(F.lit(2), least_unlike * F.col("documents")))).select("template")
+    ends = [F.min("size").alias("low"), F.max("size").alias("high")]
+    sides = rows.groupBy("template", "sentence", "beside").agg(F.count("*").alias("n"), *ends)
+    found = sides.groupBy("template", "sentence").agg(
+        F.sum("n").alias("documents"), F.count("*").alias("unlike"), F.min("low").alias("low"), F.max("high").alias("high")
     )
+    shared = F.col("documents") >= F.when(F.col("sentence"), least_sharing).otherwise(least_documents)
+    beside = ~F.col("sentence") & (F.col("unlike") >= F.greatest(F.lit(2), least_unlike * F.col("documents")))
+    recurring = stored(found.where(shared & (beside | (F.col("high") - F.col("low") >= UNLIKE_SIZES))).select("template"))
     marked = rows.join(recurring, "template", "left_semi").groupBy(F.col("key").alias("_key")).agg(F.collect_set("template").alias("_gone"))
     joined = keyed.select("_key", *names).join(marked.hint("merge"), "_key", "left").drop("_key")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, counts = [], []
+            texts, counts, passages = [], [], []
             for text, gone in zip(batch.column("text").to_pylist(), batch.column("_gone").to_pylist()):
                 kept = lines = (text or "").split("\n")
+                cut = 0
                 if gone:
                     gone = set(gone)
-                    kept = [line for line in lines if gone.isdisjoint(line_templates(line))]
+                    kept = []
+                    for line in lines:
+                        if not gone.isdisjoint(line_templates(line)):
+                            continue
+                        rest, runs = without_passages(line, gone)
+                        cut += runs
+                        if rest or not runs:
+                            kept.append(rest)
                 counts.append(len(lines) - len(kept))
+                passages.append(cut)
                 texts.append(text if text is None else "\n".join(kept))
             columns = dict(zip(batch.schema.names, batch.columns)) | {"text": pa.array(texts, pa.string())}
             if "n_chars" in columns:
                 columns["n_chars"] = pa.array([None if t is None else len(t) for t in texts], columns["n_chars"].type)
-            yield pa.RecordBatch.from_arrays([*(columns[n] for n in names), pa.array(counts, pa.int64())], [*names, "lines_dropped"])
+            added = [pa.array(x, pa.int64()) for x in (counts, passages)]
+            yield pa.RecordBatch.from_arrays([*(columns[n] for n in names), *added], [*names, "lines_dropped", "passages_dropped"])
 
-    schema = documents.withColumn("lines_dropped", F.lit(0).cast("long")).schema
+    nothing = F.lit(0).cast("long")
+    schema = documents.withColumns({"lines_dropped": nothing, "passages_dropped": nothing}).schema
     return joined.mapInArrow(drop, schema)

@@ -189,7 +189,7 @@ def test_recurring_lines_go_and_copies_stay(spark, nothing):
     rows += [(100 + k, copy) for k in range(12)] + [(200, None), (201, ""), (202, "Ok."), (0, rows[0][1])]
     documents = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, template string")
     found = line_templates.drop_recurring_lines(documents)
-    assert found.columns == ["doc_id", "text", "template", "lines_dropped"]
+    assert found.columns == ["doc_id", "text", "template", "lines_dropped", "passages_dropped"]
     want = sorted((d, t and "\n".join(x for x in t.split("\n") if "weekly town" not in x)) for d, t in rows if d != 200)
     got = found.collect()
     assert sorted((r[0], r[1]) for r in got if r[0] != 200) == want
@@ -197,6 +197,27 @@ def test_recurring_lines_go_and_copies_stay(spark, nothing):
     assert line_templates.drop_recurring_lines(nothing).count() == 0
 
 
+def test_recurring_passages_go_from_the_midst_of_lines(spark):
+    # Made-up words; the passage is four sentences long and holds a short one.
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(n))
+    sentence = lambda n: words(n).capitalize() + "."
+    passage = " ".join([sentence(12), sentence(9), sentence(2), sentence(15)])
+    own = [[sentence(10) for _ in range(4 * k)] for k in range(1, 6)]
+    texts = [" ".join([*x[:2], passage, *x[2:]]) for x in own]
+    # Edited copies of one text share nearly all of it and keep it.
+    body = [sentence(11) for _ in range(20)]
+    copies = [" ".join([*body[:k], sentence(11), *body[k + 1 :]]) for k in range(0, 20, 4)]
+    # A single sentence that several documents quote is no passage.
+    quote = sentence(8)
+    quoting = [" ".join([sentence(10 * k), quote, sentence(9)]) for k in range(1, 6)]
+    rows = list(enumerate(texts + copies + quoting))
+    got = {r["doc_id"]: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[k]["text"] for k in range(5)] == [" ".join(x) for x in own]
+    assert [got[k]["passages_dropped"] for k in range(15)] == [1] * 5 + [0] * 10
+    assert [got[k]["text"] for k in range(5, 15)] == copies + quoting
+
+
 def test_mix_reaches_targets(documents, rows, nothing):
     found = source_schedule.mixed_documents(documents, block=64).collect()
     assert len(found) == len(rows)
