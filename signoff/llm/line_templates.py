@@ -25,8 +25,9 @@ LEADING = 3
 # Lines from this length on may hold a variable field that has no digit.
 GENERALISED = 12
 FIELD = re.compile(r"\S*\d\S*")
-# Where a line is cut into sentences; the white space between them is kept.
-BREAK = re.compile(r"(?<=[.!?])(\s+)")
+DIGIT = re.compile(r"\d")
+# What ends a sentence within a line, or at its end.
+BREAK = re.compile(r"([.!?](?:\s+|\Z))")
 # Shorter sentences recur by chance; they go only from between others that do.
 SENTENCE = 5
 # Documents whose number of words differs by at least e ** (4 / 7), or 1.8 times, are no copies of one another.
@@ -37,7 +38,7 @@ PASSAGE = 20
 
 def line_templates(line: str) -> list[int]:
     """Hashes of the templates that a line fits; none if it is shorter than the leading tokens."""
-    tokens = (FIELD.sub("*", line) if any(map(str.isdigit, line)) else line).split()
+    tokens = (FIELD.sub("*", line) if DIGIT.search(line) else line).split()
     if len(tokens) < LEADING:
         return []
     shapes = [tokens]
@@ -49,8 +50,9 @@ def line_templates(line: str) -> list[int]:
 
 def sentence_template(sentence: str) -> int | None:
     """Hash of a sentence's template; none for a short one."""
-    tokens = FIELD.sub("*", sentence).split()
-    return xxhash.xxh3_64_intdigest(f"sentence {' '.join(tokens)}") - (1 << 63) if len(tokens) >= SENTENCE else None
+    if sentence.count(" ") < SENTENCE - 1:
+        return None
+    return xxhash.xxh3_64_intdigest(FIELD.sub("*", sentence) if DIGIT.search(sentence) else sentence, seed=1) - (1 << 63)
 
 
 def without_passages(line: str, gone: set[int]) -> tuple[str, int]:
