@@ -9,14 +9,13 @@ midst of a line that is otherwise a document's own.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signoff.llm.common import stored
@@ -28,12 +27,18 @@ FIELD = re.compile(r"\S*\d\S*")
 DIGIT = re.compile(r"\d")
 # What ends a sentence within a line, or at its end.
 BREAK = re.compile(r"([.!?](?:\s+|\Z))")
-# Shorter sentences recur by chance; they go only from between others that do.
+# Shorter sentences recur by chance; they count only together with the one before.
 SENTENCE = 5
-# Documents whose number of words differs by at least e ** (4 / 7), or 1.8 times, are no copies of one another.
-SIZES, UNLIKE_SIZES = 7, 4
 # Recurring sentences in a row that make a passage hold at least this many words.
 PASSAGE = 20
+# The same if only two documents share them. A passage of 50 words may begin and end within a sentence, so
+# its whole sentences hold fewer.
+PAIR_PASSAGE = 30
+# Hashes that a document's sketch holds, and the bytes from each word's start that are hashed.
+SKETCH, SHINGLE = 128, 16
+# Documents that share a smaller part of all their shingles are unlike; edited copies share more.
+LIKE = 0.42
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def line_templates(line: str) -> list[int]:
@@ -48,71 +53,131 @@ def line_templates(line: str) -> list[int]:
     return [xxhash.xxh3_64_intdigest(f"{len(tokens)} {' '.join(s)}") - (1 << 63) for s in shapes]
 
 
-def sentence_template(sentence: str) -> int | None:
-    """Hash of a sentence's template; none for a short one."""
-    if sentence.count(" ") < SENTENCE - 1:
-        return None
-    return xxhash.xxh3_64_intdigest(FIELD.sub("*", sentence) if DIGIT.search(sentence) else sentence, seed=1) - (1 << 63)
+def sentence_templates(parts: list[list[str]]) -> list[list[int | None]]:
+    """Hashes of the templates of a text's sentences, given line by line; none for a blank."""
+    before, out = "", []
+    for sentences in parts:
+        found: list[int | None] = []
+        for sentence in sentences:
+            if not sentence or sentence.isspace():
+                found.append(None)
+                continue
+            whole = sentence if sentence.count(" ") >= SENTENCE - 1 else f"{before}\n{sentence}"
+            found.append(xxhash.xxh3_64_intdigest(FIELD.sub("*", whole) if DIGIT.search(whole) else whole, seed=1) - (1 << 63))
+            before = sentence
+        out.append(found)
+    return out
+
+
+def sketch(text: str) -> np.ndarray:
+    """The smallest hashes of a text's shingles, in order: a sample by which texts can be compared."""
+    data = np.frombuffer(b" " + text.encode() + bytes(SHINGLE), np.uint8)
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    blank = data[: -SHINGLE] <= 32
+    starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
+    h = words[starts] * MIX
+    h = ((h ^ (h >> np.uint64(29))) + words[starts + 8]) * MIX
+    h = ((h ^ (h >> np.uint64(32))) * MIX >> np.uint64(33)).astype(np.int32)
+    return np.unique(h)[:SKETCH]
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Estimated share of two documents' shingles that both have, from their sketches."""
+    sample = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
+    return F.size(F.array_intersect(F.array_intersect(sample, a), b)) / F.greatest(F.size(sample), F.lit(1))
+
+
+def passages(found: list[int | None], words: list[int], among: set[int], least: int) -> list[tuple[int, int]]:
+    """(start, end) of the runs of templates ``among`` that hold ``least`` words; blanks do not end a run."""
+    runs, k = [], 0
+    while k < len(found):
+        end = ahead = k
+        while ahead < len(found) and (found[ahead] in among or (end > k and found[ahead] is None)):
+            ahead += 1
+            if found[ahead - 1] is not None:
+                end = ahead
+        if end > k and sum(words[k:end]) >= least:
+            runs.append((k, end))
+        k = max(end, k + 1)
+    return runs
 
 
-def without_passages(line: str, gone: set[int]) -> tuple[str, int]:
-    """``line`` without its runs of recurring sentences, and how many runs those were."""
-    parts = BREAK.split(line)
-    found = [sentence_template(x) for x in parts[::2]]
-    kept, cut, k = [], 0, 0
-    while k < len(found):
-        end = k
-        if found[k] in gone:
-            ahead = k
-            while ahead < len(found) and (found[ahead] is None or found[ahead] in gone):
-                ahead += 1
-                if found[ahead - 1] is not None:
-                    end = ahead
-        if end > k and sum(len(x.split()) for x in parts[2 * k : 2 * end : 2]) >= PASSAGE:
-            cut += 1
+def without_recurring(text: str, gone: set[int], paired: set[int]) -> tuple[str, int, int]:
+    """``text`` without recurring lines and passages, and how many of each went.
+
+    ``gone`` has the templates that recur, ``paired`` those of sentences that only two documents share.
+    """
+    lines = text.split("\n")
+    parts = [BREAK.split(line) for line in lines]
+    templates = sentence_templates([p[::2] for p in parts])
+    stays = [k for k, line in enumerate(lines) if not gone or gone.isdisjoint(line_templates(line))]
+    places = [(k, j) for k in stays for j in range(len(templates[k]))]
+    found = [templates[k][j] for k, j in places]
+    words = [len(parts[k][2 * j].split()) for k, j in places]
+    cut: set[int] = set()
+    for among, least in ((gone | paired, PAIR_PASSAGE), (gone, PASSAGE)):
+        for start, end in passages(found, words, among, least):
+            cut.update(range(start, end))
+    runs = sum(k - 1 not in cut for k in cut)
+    taken = {places[k] for k in cut}
+    touched = {k for k, _ in taken}
+    kept = []
+    for k in stays:
+        if k in touched:
+            rest = "".join("".join(parts[k][2 * j : 2 * j + 2]) for j in range(len(templates[k])) if (k, j) not in taken).rstrip()
+            if rest:
+                kept.append(rest)
         else:
-            end = max(end, k + 1)
-            kept += parts[2 * k : 2 * end]
-        k = end
-    return ("".join(kept).rstrip() if cut else line), cut
+            kept.append(lines[k])
+    return "\n".join(kept), len(lines) - len(kept), runs
 
 
 def template_rows(keyed: DataFrame) -> DataFrame:
-    """(key, template, sentence, beside, size): each document's templates, and what tells unlike documents apart.
+    """(key, template, sentence, beside, sketch): each document's templates, and what tells unlike documents apart.
 
-    ``beside`` is the leaf of the document's longest other line and ``size`` the order of its number of
-    words. Copies of one document agree in both, edited ones in most; documents that merely share a line
-    do not.
+    ``beside`` is the leaf of the document's longest other line. Copies of one document agree in it, edited
+    ones in most; documents that merely share a line do not. The document's sketch stands in its first row.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, templates, sentence, beside, sizes = [], [], [], [], []
+            keys, templates, sentence, beside, sketches = [], [], [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                lines = set((text or "").split("\n"))
+                every = (text or "").split("\n")
+                lines = set(every)
                 longest = sorted(lines, key=lambda x: (-len(x), x))[:2]
                 leaf = [xxhash.xxh3_64_intdigest(" ".join(x.split(None, LEADING)[:LEADING])) - (1 << 63) for x in longest]
-                size = int(SIZES * math.log(1 + len((text or "").split())))
-                inner: set[int | None] = set()
                 for line in lines:
                     found = line_templates(line)
                     templates += found
                     beside += [leaf[-1] if line == longest[0] else leaf[0]] * len(found)
                     sentence += [False] * len(found)
-                    parts = BREAK.split(line)[::2]
-                    if len(parts) > 1:
-                        inner.update(map(sentence_template, parts))
+                inner = {t for found in sentence_templates([BREAK.split(line)[::2] for line in every]) for t in found}
                 inner.discard(None)
                 templates += inner
-                beside += [leaf[0]] * len(inner)
+                beside += [0] * len(inner)
                 sentence += [True] * len(inner)
-                keys += [key] * (len(templates) - len(keys))
-                sizes += [size] * (len(templates) - len(sizes))
+                if len(templates) > len(keys):
+                    sketches += [sketch(text), *[None] * (len(templates) - len(keys) - 1)]
+                    keys += [key] * (len(templates) - len(keys))
             longs = [pa.array(np.array(x, np.int64)) for x in (keys, templates, beside)]
-            arrays = [*longs[:2], pa.array(sentence, pa.bool_()), longs[2], pa.array(sizes, pa.int32())]
-            yield pa.RecordBatch.from_arrays(arrays, ["key", "template", "sentence", "beside", "size"])
+            arrays = [*longs[:2], pa.array(sentence, pa.bool_()), longs[2], pa.array(sketches, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(arrays, ["key", "template", "sentence", "beside", "sketch"])
+
+    return keyed.select("_key", "text").mapInArrow(parse, "key long, template long, sentence boolean, beside long, sketch array<int>")
 
-    return keyed.select("_key", "text").mapInArrow(parse, "key long, template long, sentence boolean, beside long, size int")
+
+def held_by_unlike(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """(template) of those in ``shared`` (template, first) that unlike documents hold.
+
+    Each document is compared with the first one that holds the template, and each such pair once.
+    """
+    sketches = rows.where(F.col("sketch").isNotNull()).select("key", "sketch").dropDuplicates(["key"])
+    held = stored(rows.select("template", "key").join(shared, "template").where(F.col("key") != F.col("first")))
+    first = sketches.select(F.col("key").alias("first"), F.col("sketch").alias("first_sketch"))
+    pairs = held.select("key", "first").distinct().join(sketches, "key").join(first, "first")
+    unlike = pairs.where(likeness(F.col("sketch"), F.col("first_sketch")) < LIKE).select("key", "first")
+    return held.join(unlike, ["key", "first"], "left_semi").select("template").distinct()
 
 
 def drop_recurring_lines(
@@ -120,50 +185,48 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """``documents`` without the lines and passages whose templates recur; adds ``lines_dropped`` and ``passages_dropped``.
 
-    A line's template recurs if ``least_documents`` documents hold it, a sentence's if ``least_sharing`` do,
-    and these documents are unlike: their sizes differ widely or, for a line, at least the share
-    ``least_unlike`` of them have another line beside it. Whole copies of a document, edited ones too, thus
-    keep their text. Every document
-    stays, with an empty text if nothing is left. Null texts stay null. Lines of fewer than three
-    tokens are never dropped. Other columns pass through; ``n_chars``, if there, follows the text.
+    A line's template recurs if ``least_documents`` documents hold it and these are unlike: they share
+    little of their texts, or at least the share ``least_unlike`` of them have another line beside it. A
+    sentence's template recurs if two unlike documents hold it; a run of such sentences is a passage, over
+    line ends too. It may be shorter if ``least_sharing`` documents hold its sentences. Whole copies of a
+    document, edited ones too, thus keep their text. Every document stays, with an empty text if nothing is
+    left. Null texts stay null. Lines of fewer than three tokens go only within passages. Other columns pass
+    through; ``n_chars``, if there, follows the text.
     """
     names = documents.columns
     keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
     rows = stored(template_rows(keyed))
-    ends = [F.min("size").alias("low"), F.max("size").alias("high")]
+    ends = [F.min("key").alias("first"), F.max("key").alias("last")]
     sides = rows.groupBy("template", "sentence", "beside").agg(F.count("*").alias("n"), *ends)
     found = sides.groupBy("template", "sentence").agg(
-        F.sum("n").alias("documents"), F.count("*").alias("unlike"), F.min("low").alias("low"), F.max("high").alias("high")
+        F.sum("n").alias("documents"), F.count("*").alias("sides"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    enough = F.col("documents") >= F.when(F.col("sentence"), 2).otherwise(least_documents)
+    beside = ~F.col("sentence") & (F.col("sides") >= F.greatest(F.lit(2), least_unlike * F.col("documents")))
+    paired = F.col("sentence") & (F.col("documents") < least_sharing)
+    shared = stored(found.where(enough & (F.col("first") < F.col("last"))).select("template", "first", beside.alias("beside"), paired.alias("paired")))
+    unlike = held_by_unlike(rows, shared.where(~F.col("beside")).select("template", "first"))
+    recurring = stored(
+        shared.where("beside").select("template", "paired").union(shared.join(unlike, "template", "left_semi").select("template", "paired"))
     )
-    shared = F.col("documents") >= F.when(F.col("sentence"), least_sharing).otherwise(least_documents)
-    beside = ~F.col("sentence") & (F.col("unlike") >= F.greatest(F.lit(2), least_unlike * F.col("documents")))
-    recurring = stored(found.where(shared & (beside | (F.col("high") - F.col("low") >= UNLIKE_SIZES))).select("template"))
-    marked = rows.join(recurring, "template", "left_semi").groupBy(F.col("key").alias("_key")).agg(F.collect_set("template").alias("_gone"))
+    marks = [F.collect_set(F.when(F.col("paired") == p, F.col("template"))).alias(n) for p, n in ((False, "_gone"), (True, "_paired"))]
+    marked = rows.select("key", "template").join(recurring, "template").groupBy(F.col("key").alias("_key")).agg(*marks)
     joined = keyed.select("_key", *names).join(marked.hint("merge"), "_key", "left").drop("_key")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, counts, passages = [], [], []
-            for text, gone in zip(batch.column("text").to_pylist(), batch.column("_gone").to_pylist()):
-                kept = lines = (text or "").split("\n")
-                cut = 0
-                if gone:
-                    gone = set(gone)
-                    kept = []
-                    for line in lines:
-                        if not gone.isdisjoint(line_templates(line)):
-                            continue
-                        rest, runs = without_passages(line, gone)
-                        cut += runs
-                        if rest or not runs:
-                            kept.append(rest)
-                counts.append(len(lines) - len(kept))
-                passages.append(cut)
-                texts.append(text if text is None else "\n".join(kept))
+            texts, counts, cuts = [], [], []
+            for text, gone, paired in zip(*(batch.column(n).to_pylist() for n in ("text", "_gone", "_paired"))):
+                lines = runs = 0
+                if gone or paired:
+                    text, lines, runs = without_recurring(text, set(gone), set(paired))
+                texts.append(text)
+                counts.append(lines)
+                cuts.append(runs)
             columns = dict(zip(batch.schema.names, batch.columns)) | {"text": pa.array(texts, pa.string())}
             if "n_chars" in columns:
                 columns["n_chars"] = pa.array([None if t is None else len(t) for t in texts], columns["n_chars"].type)
-            added = [pa.array(x, pa.int64()) for x in (counts, passages)]
+            added = [pa.array(x, pa.int64()) for x in (counts, cuts)]
             yield pa.RecordBatch.from_arrays([*(columns[n] for n in names), *added], [*names, "lines_dropped", "passages_dropped"])
 
     nothing = F.lit(0).cast("long")

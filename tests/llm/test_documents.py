@@ -218,6 +218,24 @@ def test_recurring_passages_go_from_the_midst_of_lines(spark):
     assert [got[k]["text"] for k in range(5, 15)] == copies + quoting
 
 
+def test_passages_of_two_or_like_sized_documents_go(spark):
+    # Made-up words; all documents have about the same length.
+    rng = random.Random(12)
+    sentence = lambda n: " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(n)).capitalize() + "."
+    pair, many = [" ".join(sentence(n) for n in (14, 11, 3, 16, 12)) for _ in "ab"]
+    own = [[sentence(10) for _ in range(20)] for _ in range(12)]
+    put = [pair] * 2 + [many] * 8
+    texts = [" ".join([*x[:9], p, *x[9:]]) for x, p in zip(own, put)]
+    lines = "\n".join(sentence(n) for n in (14, 11, 3, 16, 12))
+    texts += ["\n".join([*x[:9], lines, *x[9:]]) for x in own[10:]]
+    # A copy with a few other words keeps its text, and so does the one it was made from.
+    body = [sentence(12) for _ in range(20)]
+    copies = [" ".join(body), " ".join([*body[:7], sentence(12), *body[8:15], sentence(12), *body[16:]])]
+    table = spark.createDataFrame(list(enumerate(texts + copies)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(table).collect()}
+    assert [got[k] for k in range(14)] == [" ".join(x) for x in own[:10]] + ["\n".join(x) for x in own[10:]] + copies
+
+
 def test_mix_reaches_targets(documents, rows, nothing):
     found = source_schedule.mixed_documents(documents, block=64).collect()
     assert len(found) == len(rows)
