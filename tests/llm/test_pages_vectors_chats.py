@@ -45,6 +45,17 @@ def test_articles_lose_all_furniture(spark):
     assert html_template.extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_hosts_without_articles_keep_all_blocks(spark):
+    words = "which is long enough to hold nearly all of the text on this page and more of it " * 4
+    body = '<div class="tools">Print</div><div class="content"><h1>Head {0}</h1><p>One {0} {1}</p><p>Two {0} {1}</p><ul><li>item {0}</li></ul>{2}</div>'
+    quote = "<blockquote>Said once</blockquote>"
+    rows = [(k, f"http://d.example/{k}", article_page(k, body.format(k, words, quote if k == 3 else ""))) for k in range(6)]
+    rows += [(20 + k, f"http://e.example/{k}", f'<div class="tools">Print</div><div class="story">Only {k}</div>') for k in range(3)]
+    found = {r["page_id"]: r["text"] for r in html_template.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found.pop(20 + k) for k in range(3)] == ["Only 0", "Only 1", "Only 2"]
+    assert found == {k: "\n".join([f"Head {k}", f"One {k} {words}".strip(), f"Two {k} {words}".strip(), f"item {k}", *["Said once"] * (k == 3)]) for k in range(6)}
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(1, "http://a/1", "same"), (2, "http://a/2\r\nX: y", "same"), (3, None, None), (4, "http://a/4", ""), (5, "u", "é" * 9), (5, "u", "é" * 9), (None, "n", "same")]
     table = spark.createDataFrame([(*p, "k") for p in pages], "page_id long, url string, html string, key string")
