@@ -56,6 +56,21 @@ def test_hosts_without_articles_keep_all_blocks(spark):
     assert found == {k: "\n".join([f"Head {k}", f"One {k} {words}".strip(), f"Two {k} {words}".strip(), f"item {k}", *["Said once"] * (k == 3)]) for k in range(6)}
 
 
+def test_names_around_the_text_do_not_drop_it():
+    text, ad = "<p>The text of the page, which is long enough.</p>", '<div class="ad">Buy</div>'
+    comments = '<div class="comments"><article class="comment"><p>Nice one, and longer than the text it is about, by far!</p></article></div>'
+    teasers = '<div class="related"><article>Other</article></div>'
+    pages = [
+        f'<body class="no-sidebar">{text}{ad}</body>',
+        f'<body><article class="post has-comments">{text}{ad}</article></body>',
+        f"<body><form>{ad}<div>{text}</div></form></body>",
+        f'<div class="with-sidebar"><article>{text}</article>{ad}{comments}</div>',
+        f'<main class="share">{text}{teasers}</main>',
+        f'<div class="has-sidebar"><div>{text}</div>{ad}</div>',
+    ]
+    assert {html_template.main_text(page, None) for page in pages} == {"The text of the page, which is long enough."}
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(1, "http://a/1", "same"), (2, "http://a/2\r\nX: y", "same"), (3, None, None), (4, "http://a/4", ""), (5, "u", "é" * 9), (5, "u", "é" * 9), (None, "n", "same")]
     table = spark.createDataFrame([(*p, "k") for p in pages], "page_id long, url string, html string, key string")
