@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from signoff.llm.common import stored
 
 BUCKETS = 1 << 15
-# Labelled texts that the trigram model is fitted on.
+# Labelled texts of each language that the trigram model is fitted on.
 TRAINING_TEXTS = 4000
 # Bytes handled at a time, so that a very long text needs no more memory than a short one.
 CHUNK = 1 << 21
@@ -69,11 +69,13 @@ def summed_by_text(column: pa.Array, values: np.ndarray) -> np.ndarray:
 def fit_trigrams(labelled: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
     """Log-likelihoods per trigram bucket and language, with an even spread for unknown languages last.
 
-    ``labelled`` has ``text`` and ``language``. About :data:`TRAINING_TEXTS` rows are sampled for the
-    fit, whatever the size of the corpus; the counts that reach the driver are bounded by the buckets.
+    ``labelled`` has ``text`` and ``language``. About :data:`TRAINING_TEXTS` rows of each language
+    are sampled for the fit, or all if there are fewer, whatever the size of the corpus; the counts that reach
+    the driver are bounded by the buckets.
     """
     rows = labelled.where(F.col("language").isin(*languages)).select("language", "text")
-    sample = rows.sample(min(1.0, TRAINING_TEXTS / max(labelled.count(), 1)), seed=5)
+    sizes = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
+    sample = rows.sampleBy("language", {k: min(1.0, TRAINING_TEXTS / n) for k, n in sizes.items()}, seed=5) if sizes else rows
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), BUCKETS), np.int64)

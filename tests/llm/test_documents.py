@@ -288,6 +288,16 @@ def test_languages_on_held_out_texts(spark, nothing):
     assert language_evidence.document_languages(nothing).count() == 0
 
 
+def test_rare_labels_are_all_learned_from(spark, monkeypatch):
+    # Made-up texts: most have no label, and few of the labelled ones are German.
+    monkeypatch.setattr(language_evidence, "TRAINING_TEXTS", 50)
+    rows = [("x y z", None)] * 5000 + [("the river and the house", "en")] * 400 + [("der fluss und das haus", "de")] * 3
+    model = language_evidence.fit_trigrams(spark.createDataFrame(rows, "text string, language string"), ("de", "en"))
+    alone = language_evidence.fit_trigrams(spark.createDataFrame(rows[-3:], "text string, language string"), ("de", "en"))
+    assert np.array_equal(model[:, 0], alone[:, 0])
+    assert model[:, 1].max() > alone[:, 1].max()
+
+
 def test_trigram_sums_do_not_depend_on_chunks(monkeypatch):
     import pyarrow as pa
 
