@@ -30,10 +30,16 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs, words=5, percent=80)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group of near duplicates: that with the smallest id.
+
+    Ids may repeat or be null, so every row has a key of its own here.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = members.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")).select("_row")
+    return rows.join(kept.hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

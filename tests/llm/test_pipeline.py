@@ -22,3 +22,12 @@ def test_stages_keep_clean_documents_and_one_of_each_group(spark):
     assert mixed.columns == docs.columns
     assert abs(mixed.count() - 40) <= 2 and {r["doc_id"] for r in mixed.collect()} <= set(range(40))
     assert stages[4](spark, mixed, "").agg({"length": "sum"}).first()[0] > 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    # Made-up texts: two share an id, one of them has copies without an id, and one row is repeated.
+    text = {k: " ".join(f"{k}{n}" for n in range(30)) for k in "abcd"}
+    rows = [(1, text["a"]), (2, text["a"]), (2, text["b"]), (None, text["a"]), (None, text["c"]), (None, text["c"]), (7, text["d"]), (7, text["d"]), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(found, key=str) == sorted([(1, text["a"]), (2, text["b"]), (None, text["c"]), (7, text["d"]), (8, None)], key=str)
