@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signoff.llm import (
+    block_max_search,
     html_template,
     language_evidence,
     line_templates,
@@ -14,7 +16,9 @@ from signoff.llm import (
     packing,
     quality_cascade,
     signature_join,
+    source_divergence,
     source_schedule,
+    vector_search,
     warc_archive,
 )
 from signoff.llm.common import table
@@ -74,3 +78,18 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of at least 0.95."""
     return multi_index.linked_vectors(table(spark, folder, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that score highest for each benchmark item."""
+    return block_max_search.ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the words of each source differ from those of the other sources of its language."""
+    return source_divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    return vector_search.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
