@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signoff.plans import reports
-from signoff.session import file_system, stable_name
+from signoff.session import file_system, replace_file, stable_name
 from signoff.sources.tables import ChangeTables
 
 
@@ -28,16 +28,7 @@ def publish(spark: SparkSession, root: str, run: str, frames: dict[str, DataFram
         folder = f"{root}/data/{report}/{attempt}"
         df.write.parquet(folder)
         lines.append(json.dumps({"run": run, "report": report, "folder": folder}))
-    fs, new = file_system(spark, f"{root}/attempts/{attempt}.json")
-    out = fs.create(new, True)
-    out.write(bytearray("\n".join(lines).encode()))
-    out.close()
-    _, current = file_system(spark, f"{root}/current/{stable_name(run)}.json")
-    fs.mkdirs(current.getParent())
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    overwrite[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(current.toUri(), spark._jsc.hadoopConfiguration()).rename(new, current, overwrite)
+    replace_file(spark, f"{root}/current/{stable_name(run)}.json", "\n".join(lines))
 
 
 def published(spark: SparkSession, root: str, report: str, schema: StructType, run: str | None = None) -> DataFrame:

@@ -12,8 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signoff.operators import checks, directory, hierarchy, history, quality, scope
-from signoff.plans import jobs, mining, reports, rollups
+from signoff.operators import checks, conduct, directory, extracts, hierarchy, history, quality, schedule, scope
+from signoff.plans import histories, jobs, mining, reports, risk, rollups
 from signoff.session import checkpoint_root, qualified, stable_name, work_root
 from signoff.sources import ingest
 from signoff.sources.tables import TABLE_NAMES, load_change_tables, read_table, table_path
@@ -447,11 +447,6 @@ approval_readiness_incremental = _view_job(
 # Text and model jobs
 
 
-def request_current_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """One current row per request: its newest extract, and how many distinct extracts it had."""
-    return scope.current_extracts(spark.read.parquet(table_path(base, "request_extracts")))
-
-
 def notice_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of near-copy rejection notices with their Jaccard similarity."""
     return mining.notice_near_duplicates(_t(spark, base, "work_documents"))
@@ -463,12 +458,68 @@ def rejection_notice_topics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rejection_risk_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Rejection risk of each open request's current snapshot, from a model trained on decided requests."""
-    current = scope.request_current_snapshot(_t(spark, base, "pull_requests"))
-    features = mining.request_features(
-        current, _t(spark, base, "related_tickets"), _t(spark, base, "work_documents"), _t(spark, base, "work_tasks")
+    """Rejection risk of each open request, from a model trained on earlier decisions."""
+    return risk.rejection_risk_scores(
+        _t(spark, base, "request_extracts"), request_current_snapshot(spark, base), _t(spark, base, "work_documents"), _t(spark, base, "work_tasks")
     )
-    return mining.rejection_risk_scores(features)
+
+
+# History of requests
+
+
+def request_current_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Merge arriving extracts into the written table of current requests, and return it."""
+    root = os.path.join(work_root(spark), "current_requests", stable_name(qualified(spark, base)))
+    return histories.follow_extracts(spark, table_path(base, "request_extracts"), root)
+
+
+def schedule_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Requests planned in the same place at overlapping times."""
+    return schedule.schedule_conflicts(request_current_snapshot(spark, base))
+
+
+def readiness_at_approval(spark: SparkSession, base: str) -> DataFrame:
+    """Evidence and reviews in place when each finished change was approved."""
+    return extracts.readiness_at_approval(*[_t(spark, base, n) for n in ("request_extracts", "work_documents", "work_tasks")])
+
+
+def readiness_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """The approval readiness audit as it stood at every past month end."""
+    names = ("request_extracts", "related_tickets", "work_documents", "work_tasks")
+    return extracts.readiness_backfill(*[_t(spark, base, n) for n in names])
+
+
+def stale_evidence_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Requests rescheduled after their newest evidence was filed."""
+    return extracts.stale_evidence_requests(_t(spark, base, "request_extracts"), _t(spark, base, "work_documents"))
+
+
+def status_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """How often requests step from status to status, and how long they waited."""
+    return extracts.status_transitions(_t(spark, base, "request_extracts"))
+
+
+# Signs of evaded controls
+
+
+def failed_reviews_passed_by_another(spark: SparkSession, base: str) -> DataFrame:
+    """Failed reviews that a different reviewer later passed."""
+    return conduct.failed_reviews_passed_by_another(_t(spark, base, "work_tasks"))
+
+
+def reciprocal_reviewers(spark: SparkSession, base: str) -> DataFrame:
+    """People who sign off each other's changes."""
+    return conduct.reciprocal_reviewers(_t(spark, base, "pull_requests"), _t(spark, base, "work_tasks"))
+
+
+def backdated_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Reviews dated before an approval but recorded after it."""
+    return conduct.backdated_reviews(_t(spark, base, "request_extracts"), _t(spark, base, "task_extracts"))
+
+
+def boilerplate_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Rejection texts that are used again and again."""
+    return conduct.boilerplate_notices(_t(spark, base, "work_documents"))
 
 
 # Reports under their display headers

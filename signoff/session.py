@@ -7,6 +7,8 @@ cluster); written outputs go to a location the caller passes in.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings that keep results independent of the cluster's defaults.
@@ -73,6 +75,20 @@ def file_system(spark: SparkSession, path: str):
     return fs, fs.makeQualified(p)
 
 
+def replace_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` to the file ``path`` in one step: readers see the old content or the new one."""
+    fs, target = file_system(spark, path)
+    fs.mkdirs(target.getParent())
+    _, new = file_system(spark, f"{target.getParent()}/_new-{uuid.uuid4().hex}")
+    out = fs.create(new, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(new, target, overwrite)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, the same from every working directory for a URI or absolute path."""
     return file_system(spark, path)[1].toString()

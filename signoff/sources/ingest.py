@@ -43,15 +43,20 @@ def stream_files(spark: SparkSession, path: str, name: str, max_files_per_trigge
     return reader.parquet(path)
 
 
+def table_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The data files at ``path`` with their size and time, which tell a refreshed file from a known one."""
+    fs, root = file_system(spark, path)
+    files, found = fs.listFiles(root, True), {}
+    while files.hasNext():
+        f = files.next()
+        if not f.getPath().getName().startswith(("_", ".")):
+            found[f.getPath().toString()] = f"{f.getLen()} {f.getModificationTime()}"
+    return found
+
+
 def extract_version(spark: SparkSession, base: str, names=TABLE_NAMES) -> str:
     """A name for the extract files in ``base`` as they are now: it changes when a file is added or refreshed."""
-    seen = []
-    for name in names:
-        fs, path = file_system(spark, table_path(base, name))
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            f = files.next()
-            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    seen = [f"{file} {state}" for name in names for file, state in table_files(spark, table_path(base, name)).items()]
     return stable_name(*sorted(seen))
 
 

@@ -1,4 +1,4 @@
-"""Fixed schemas of the five change extracts, and how to read them.
+"""Fixed schemas of the change extracts and of their dated histories, and how to read them.
 
 Every job reads its inputs through :func:`read_table`, which checks the stored
 schema against the fixed one before any data is touched (Parquet footers only)
@@ -88,12 +88,23 @@ WORK_TASKS = _schema(
     ("closed_date_time", _TS),
 )
 
+# Dated histories: one row per extract of a request or task, the record as it stood at that time.
+REQUEST_EXTRACTS = _schema(
+    ("pr_id", _S), ("extract_id", _L), ("extract_date_time", _TS),
+    *[(f.name, f.dataType) for f in PULL_REQUESTS.fields[1:]],
+)
+TASK_EXTRACTS = _schema(
+    ("extract_id", _L), ("extract_date_time", _TS), *[(f.name, f.dataType) for f in WORK_TASKS.fields]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "pull_requests": PULL_REQUESTS,
     "workers": WORKERS,
     "related_tickets": RELATED_TICKETS,
     "work_documents": WORK_DOCUMENTS,
     "work_tasks": WORK_TASKS,
+    "request_extracts": REQUEST_EXTRACTS,
+    "task_extracts": TASK_EXTRACTS,
 }
 
 # Key column of each table, used by profiling and orphan checks.
@@ -105,7 +116,8 @@ KEY_COLUMNS: dict[str, str] = {
     "work_tasks": "parent_id",
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# The five change extracts; the histories are read by the jobs that need them.
+TABLE_NAMES: tuple[str, ...] = tuple(KEY_COLUMNS)
 
 
 class SchemaMismatch(ValueError):

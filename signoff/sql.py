@@ -17,24 +17,11 @@ SAME_AS: dict[str, str] = {
     "document_checklist_stream": "document_checklist",
     "task_checklist_stream": "task_checklist",
     "request_snapshot_stream_dedup": "distinct_request_snapshots",
-    "approval_readiness_incremental": "approval_readiness_report",
-}
-
-# Jobs that return another job's rows with added columns: (that job, outer statement around it).
-WRAPS: dict[str, tuple[str, str]] = {
-    # A history run without an explicit date records today's report (UTC).
-    "readiness_history_append": (
-        "approval_readiness_report",
-        "SELECT CAST(current_date AS DATE) AS run_date, r.* FROM (\n{inner}\n) r",
-    ),
 }
 
 
 def expected_sql(name: str) -> str | None:
     """The expected-result statement of job ``name``, or None when it has none."""
-    if name in WRAPS:
-        inner, outer = WRAPS[name]
-        return outer.format(inner=_strip_comments(expected_sql(inner)))
     name = SAME_AS.get(name, name)
     for pkg in _PACKAGES:
         f = resources.files(pkg) / f"{name}.sql"
@@ -43,10 +30,6 @@ def expected_sql(name: str) -> str | None:
     return None
 
 
-def _strip_comments(sql: str) -> str:
-    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--")).rstrip().rstrip(";")
-
-
 def all_expected_sql() -> dict[str, str]:
     """Every expected-result statement in the package, by job name."""
     out: dict[str, str] = {}
@@ -56,6 +39,4 @@ def all_expected_sql() -> dict[str, str]:
                 out[f.name[:-4]] = f.read_text()
     for job, same in SAME_AS.items():
         out[job] = out[same]
-    for job in WRAPS:
-        out[job] = expected_sql(job)
     return out

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 
 from signoff.session import build_session
-from signoff.sources.tables import TABLE_NAMES
+from signoff.sources.tables import SCHEMAS
 
 
 def data_root() -> str:
@@ -41,9 +41,10 @@ def scratch_dir():
 
 def duck_for(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         path = os.path.join(base, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

@@ -1,13 +1,11 @@
-"""Text and model jobs against brute force, planted structure and held-out data."""
+"""Text jobs against brute force and planted structure."""
 
 import itertools
 import random
 import re
 from collections import Counter, defaultdict
 
-import pytest
-
-from builders import document, frame, request, task, ticket
+from builders import document, frame
 from compare import spark_rows
 from conftest import sf_dir
 from signoff import runs
@@ -115,62 +113,8 @@ def test_topics_separate_planted_reasons(spark):
     purity = sum(c.most_common(1)[0][1] for c in by_kind.values()) / len(assigned)
     assert purity >= 0.9
     summary = mining.rejection_notice_topics(docs, topics=3, seed=5)
-    assert summary.count() == 3
-    assert sum(r["notices"] for r in summary.collect()) == 300
-
-
-def test_risk_features_ignore_rejection_notices(spark):
-    requests = frame(spark, "pull_requests", [request(pr_id="PR1")])
-    tickets = frame(spark, "related_tickets", [ticket(pr_id="PR1")])
-    tasks = frame(spark, "work_tasks", [task(parent_id="PR1")])
-    before = [document(doc_id=1, pr_id="PR1"), document(doc_id=2, pr_id="PR1", document_type="Comment")]
-    after = before + [
-        document(doc_id=3, pr_id="PR1", document_type=t, notice="Rejected")
-        for t in ("Rejection Notice", "rejection notice", "Rejection Notice ")
-    ]
-    rows = [
-        mining.request_features(requests, tickets, frame(spark, "work_documents", docs), tasks).collect()
-        for docs in (before, after)
-    ]
-    assert rows[0] == rows[1]
-    assert rows[0][0]["documents"] == 2.0
-
-
-def test_risk_model_beats_chance_on_held_out_requests(spark):
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
-    base = sf_dir("sf0.1")
-    tables = {n: read_table(spark, table_path(base, n), n) for n in
-              ("pull_requests", "related_tickets", "work_documents", "work_tasks")}
-    features = mining.request_features(
-        runs.scope.request_current_snapshot(tables["pull_requests"]),
-        tables["related_tickets"], tables["work_documents"], tables["work_tasks"],
-    )
-    data = mining.labelled(features)
-    train, test = data.randomSplit([0.8, 0.2], seed=9)
-    model = mining.risk_pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(model.transform(test))
-    assert auc > 0.5
-    scores = runs.rejection_risk_scores(spark, sf_dir("sf0.01")).collect()
-    assert scores and all(0.0 <= r["rejection_risk"] <= 1.0 for r in scores)
-    assert {r["status"] for r in scores} <= {"Draft", "In Review", "Scheduled"}
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_current_snapshot_against_brute_force(spark, folder):
-    base = sf_dir(folder)
-    reqs = read_table(spark, table_path(base, "pull_requests"), "pull_requests")
-    cols = reqs.columns
-    snaps = defaultdict(set)
-    for r in spark_rows(reqs):
-        snaps[r[0]].add(r)
-    got = {r[0]: r for r in spark_rows(runs.scope.request_current_snapshot(read_table(spark, table_path(base, "pull_requests"), "pull_requests")))}
-    assert set(got) == set(snaps)
-    i_sub, i_end, i_start = cols.index("submit_date_time"), cols.index("scheduled_end_date_time"), cols.index(
-        "scheduled_start_date_time")
-    for pr, rows in snaps.items():
-        best = max(rows, key=lambda r: (r[i_sub] is not None, r[i_sub] or 0) if r[i_sub] is not None else (False, 0))
-        top_time = best[i_sub]
-        assert got[pr][i_sub] == top_time
-        assert got[pr][:-1] in rows
-        assert got[pr][-1] == len(rows)
+    rows = summary.collect()
+    assert len(rows) == 3 and sum(r["notices"] for r in rows) == 300
+    # Each topic is named by words of one planted reason.
+    named = [{k for k, text in reasons.items() if set(r["top_terms"][:3]) <= set(text.split())} for r in rows]
+    assert sorted(map(len, named)) == [1, 1, 1] and set.union(*named) == set(reasons)
