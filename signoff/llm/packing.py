@@ -8,51 +8,128 @@ slot that has its rank among the pieces of its length.
 from __future__ import annotations
 
 import bisect
+import functools
+import itertools
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signoff.llm.common import running_start, stored
+from signoff.llm.terms import slices
 
-# Words a task keeps the ids of; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 1_000_000
+# Words that a worker keeps the ids of, at some 25 bytes each; beyond it the memory starts afresh.
+REMEMBERED_WORDS = 2_000_000
+# Documents and bytes of text that are encoded at once; a longer text is encoded alone.
+SLICE_DOCUMENTS, SLICE_BYTES = 4000, 12 << 20
+STOPS = ".,;:!?"
 
 
-def word_ids(tokenizer_file: str):
-    """A function from a string array to the texts' token ids as bytes (little-endian unsigned 32-bit).
+class WordIds:
+    """Token ids of words, found by the words' 64-bit hashes.
 
     The tokenizer drops white space and never joins characters across it, so a text's ids are those of
-    its words in a row. Each new word is encoded once and remembered.
+    its words in a row. A new word is encoded once. If the tokenizer ignores case and cuts off a closing
+    stop, plain words are looked up in small letters and without it.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    known: dict[str, bytes] = {}
-
-    def encode(texts: pa.Array) -> Iterator[bytes]:
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.small = bool(normalizer) and normalizer.normalize_str("AZ") == "az"
+        one = {c: self.tokenizer.encode(c, add_special_tokens=False).ids for c in STOPS}
+        apart = cutter and all([t for t, _ in cutter.pre_tokenize_str(f"a{c}")] == ["a", c] for c in STOPS)
+        self.stops = {c: ids[0] for c, ids in one.items()} if apart and all(len(x) == 1 for x in one.values()) else {}
+        # A word of small letters is one piece to the model, spelled in bytes; asking it directly saves most of the time.
+        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+        self.spelling = {b: b if b in shown else 256 + b - sum(x < b for x in shown) for b in range(256)}
+        probes = ["river", "señor", "straße", "x", "дом", "東京"]
+        self.direct = self.small and bool(self.stops) and all(self.piece(w) == self.tokenizer.encode(w, add_special_tokens=False).ids for w in probes)
+        self.forget()
+
+    def piece(self, word: str) -> list[int]:
+        """Ids of a word of small letters, from the tokenizer's model alone."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.spelling)
+        return [t.id for t in self.model.tokenize(word)]
+
+    def new_ids(self, words: list[str]) -> list[list[int]]:
+        plain = [self.direct and w.isalpha() and (w.isascii() or (w.islower() and unicodedata.is_normalized("NFC", w))) for w in words]
+        others = self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False)
+        rest = (e.ids for e in others)
+        return [self.piece(w) if p else next(rest) for w, p in zip(words, plain)]
+
+    def forget(self) -> None:
+        self.keys, self.starts, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int32)
+        self.ids = np.empty(0, np.uint32)
+
+    def plain(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """(words to look up, id of the stop cut off each, or -1)."""
+        # Special tokens are told apart by case, so words with a "<" stay as they are.
+        known = pc.invert(pc.match_substring(words, "<"))
+        if self.small:
+            words = pc.if_else(pc.and_(known, pc.string_is_ascii(words)), pc.ascii_lower(words), words)
+        stop = np.full(len(words), -1)
+        for c, token in self.stops.items():
+            stop[pc.and_(known, pc.match_substring_regex(words, rf"[\pL0-9][{c}]$")).to_numpy(zero_copy_only=False)] = token
+        return pc.if_else(pa.array(stop >= 0), pc.utf8_slice_codeunits(words, 0, -1), words), stop
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where each word stands in the memory, after new ones were added to it."""
+        if len(self.keys) > REMEMBERED_WORDS:
+            self.forget()
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        new, first = np.unique(hashes, return_index=True)
+        at = np.searchsorted(self.keys, new)
+        unknown = np.append(self.keys, 0)[at] != new if len(self.keys) else np.ones(len(new), bool)
+        unknown |= at == len(self.keys)
+        if unknown.any():
+            found = self.new_ids([words[k] for k in first[unknown].tolist()])
+            sizes = np.fromiter(map(len, found), np.int32, len(found))
+            starts = len(self.ids) + np.cumsum(sizes, dtype=np.int64) - sizes
+            self.ids = np.append(self.ids, np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(sizes.sum())))
+            self.starts, self.sizes = np.insert(self.starts, at[unknown], starts), np.insert(self.sizes, at[unknown], sizes)
+            self.keys = np.insert(self.keys, at[unknown], new[unknown])
+        return np.searchsorted(self.keys, hashes)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as bytes (little-endian unsigned 32-bit)."""
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = [w for w in words if w not in known]
-        for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[w] = np.array(e.ids, "<u4").tobytes()
-        ids = [known[w] for w in words]
-        places, ends = coded.indices.to_numpy(), np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
+        words, stop = self.plain(coded.dictionary)
+        place, code = self.places(words), coded.indices.to_numpy()
+        size = (self.sizes[place] + (stop >= 0))[code]
+        ends = np.cumsum(size, dtype=np.int64)
+        # Each id stands as far behind its word's first one here as in the memory.
+        source = np.repeat(self.starts[place][code] - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)
+        stopped = np.flatnonzero(stop[code] >= 0)
+        source[ends[stopped] - 1] = 0
+        out = self.ids[source] if len(self.ids) else np.empty(0, np.uint32)
+        out[ends[stopped] - 1] = stop[code[stopped]]
+        data = memoryview(out.astype("<u4").tobytes())
+        texts_end = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
         start = 0
-        for end in ends.tolist():
-            yield b"".join(map(ids.__getitem__, places[start:end].tolist()))
+        for end in (4 * np.append(0, ends)[texts_end]).tolist():
+            yield bytes(data[start:end])
             start = end
 
-    return encode
+
+@functools.cache
+def word_ids(tokenizer_file: str) -> WordIds:
+    """One memory per worker, which Spark uses for many tasks."""
+    return WordIds(tokenizer_file)
 
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -66,10 +143,9 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 4096
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_ids(tokenizer_file)
+        encode = word_ids(tokenizer_file).encode
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for batch in slices(whole, "text", SLICE_DOCUMENTS, SLICE_BYTES):
                 out: list[list] = [[] for _ in range(6)]
                 for doc, ids in zip(batch.column(0).to_pylist(), encode(pc.fill_null(batch.column(1), ""))):
                     ids += end

@@ -30,13 +30,13 @@ def folded(texts: pa.Array, digits: bool) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(at - at[0]), pa.py_buffer(inner))
 
 
-def slices(batch: pa.RecordBatch, column: str):
-    """``batch`` in pieces of bounded rows and bytes of ``column``."""
+def slices(batch: pa.RecordBatch, column: str, rows: int = SLICE_DOCUMENTS, size: int = SLICE_BYTES):
+    """``batch`` in pieces of at most ``rows`` rows, with up to ``size`` bytes in ``column`` or a single row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
-        end = min(end, start + SLICE_DOCUMENTS, batch.num_rows)
+        end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+        end = min(end, start + rows, batch.num_rows)
         yield batch.slice(start, end - start)
         start = end
