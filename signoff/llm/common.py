@@ -37,6 +37,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def others(df: DataFrame, *apart: str) -> Column:
+    """All columns but ``apart`` as the struct ``row``, in which no name clashes with a working column."""
+    return F.struct(F.lit(None).alias(""), *[F.col(f"`{c}`") for c in df.columns if c not in apart]).alias("row")
+
+
+def restored(names: list[str], **apart: Column) -> list[Column]:
+    """The columns ``names`` again, from ``row`` and those that stood apart."""
+    return [apart.get(c, F.col("row")[c]).alias(c) for c in names]
+
+
 def count_words(text: Column) -> Column:
     """Words of a text as a long; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

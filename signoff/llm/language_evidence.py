@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from signoff.llm.common import stored
+from signoff.llm.common import others, restored, stored
+from signoff.llm.terms import slices
 
 BUCKETS = 1 << 15
 # Labelled texts of each language that the trigram model is fitted on.
 TRAINING_TEXTS = 4000
 # Bytes handled at a time, so that a very long text needs no more memory than a short one.
-CHUNK = 1 << 21
+CHUNK = 1 << 18
 LOWER = np.arange(256, dtype=np.uint32)
 LOWER[65:91] += 32
 UNKNOWN = "und"
@@ -99,7 +100,7 @@ def with_text_evidence(rows: DataFrame, model: np.ndarray, name: str = "_text")
     """Adds the log-likelihood of ``text`` per language; each character stands in three trigrams."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             sums = summed_by_text(batch.column("text"), model) / 3
             flat = pa.ListArray.from_arrays(pa.array(np.arange(len(sums) + 1) * sums.shape[1], pa.int32()), pa.array(sums.ravel()))
             yield pa.RecordBatch.from_arrays([*batch.columns, flat], [*batch.schema.names, name])
@@ -153,13 +154,17 @@ def identify_languages(
 ) -> DataFrame:
     """Adds ``language``, its posterior ``confidence`` and ``identified`` to rows with a ``text``.
 
+    Columns of these names are replaced; all others stay, whatever their names. Repeated rows are judged
+    each, very long texts whole, and an empty table stays empty.
+
     ``declared``, ``suffix`` and ``host`` are string columns of ``rows``; a null is no evidence. ``label``
     names the language of texts to learn from. A text is identified if one of ``languages`` reaches the
     posterior ``least``. Texts without a trigram, null ones among them, are ``und`` and not identified.
     """
-    names, size = rows.columns, len(languages) + 1
+    names, size = [c for c in rows.columns if c.lower() not in ("language", "confidence", "identified")], len(languages) + 1
     model = fit_trigrams(rows.select("text", label.alias("language")), languages)
-    signs = rows.withColumns({"_declared": F.lower(declared), "_suffix": F.lower(suffix), "_host": F.coalesce(F.lower(host), F.lit(""))})
+    evidence = [F.lower(declared).alias("_declared"), F.lower(suffix).alias("_suffix"), F.coalesce(F.lower(host), F.lit("")).alias("_host")]
+    signs = rows.select(others(rows.select([F.col(f"`{c}`") for c in names]), "text"), "text", *evidence)
     hosts, tables = learned_evidence(with_text_evidence(signs.select("text", "_declared", "_suffix", "_host"), model), size)
     scored = with_text_evidence(signs, model).join(hosts, "_host", "left")
     for kind in ("declared", "suffix"):
@@ -176,7 +181,7 @@ def identify_languages(
     codes = F.array(*[F.lit(x) for x in (*languages, UNKNOWN)])
     found = F.when(blank, UNKNOWN).otherwise(F.get(codes, F.col("_best")))
     return scored.select(
-        *names, found.alias("language"), F.when(blank, 0.0).otherwise(share).alias("confidence")
+        *restored(names, text=F.col("text")), found.alias("language"), F.when(blank, 0.0).otherwise(share).alias("confidence")
     ).withColumn("identified", (F.col("language") != UNKNOWN) & (F.col("confidence") >= least))
 
 

@@ -14,11 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signoff.llm.common import stored
+from signoff.llm.common import others, restored, stored
+from signoff.llm.terms import slices
 
 LEADING = 3
 # Lines from this length on may hold a variable field that has no digit.
@@ -69,16 +71,26 @@ def sentence_templates(parts: list[list[str]]) -> list[list[int | None]]:
     return out
 
 
-def sketch(text: str) -> np.ndarray:
-    """The smallest hashes of a text's shingles, in order: a sample by which texts can be compared."""
-    data = np.frombuffer(b" " + text.encode() + bytes(SHINGLE), np.uint8)
+def sketches(texts: list[bytes]) -> pa.Array:
+    """Per text the smallest hashes of its shingles, in order: a sample by which texts can be compared.
+
+    A shingle is what follows a word's start, up to the end of the text.
+    """
+    gap = bytes(SHINGLE) + b" "
+    data = np.frombuffer(b" " + gap.join(texts) + gap, np.uint8)
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    blank = data[: -SHINGLE] <= 32
+    blank = data[:-SHINGLE] <= 32
     starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
     h = words[starts] * MIX
     h = ((h ^ (h >> np.uint64(29))) + words[starts + 8]) * MIX
     h = ((h ^ (h >> np.uint64(32))) * MIX >> np.uint64(33)).astype(np.int32)
-    return np.unique(h)[:SKETCH]
+    ends = np.cumsum([len(t) + len(gap) for t in texts])
+    both = np.unique(np.searchsorted(ends, starts, side="right") << 32 | h.astype(np.int64) + (1 << 31))
+    text = both >> 32
+    kept = np.arange(len(both)) - np.searchsorted(text, text) < SKETCH
+    sizes = np.bincount(text[kept], minlength=len(texts))
+    values = pa.array(((both[kept] & (2**32 - 1)) - (1 << 31)).astype(np.int32))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -102,18 +114,21 @@ def passages(found: list[int | None], words: list[int], among: set[int], least:
     return runs
 
 
-def without_recurring(text: str, gone: set[int], paired: set[int]) -> tuple[str, int, int]:
+def without_recurring(text: str, lines_gone: set[int], gone: set[int], paired: set[int]) -> tuple[str, int, int]:
     """``text`` without recurring lines and passages, and how many of each went.
 
-    ``gone`` has the templates that recur, ``paired`` those of sentences that only two documents share.
+    ``lines_gone`` has the templates of recurring lines, ``gone`` those of recurring sentences, and
+    ``paired`` those of sentences that only two documents share.
     """
     lines = text.split("\n")
+    stays = [k for k, line in enumerate(lines) if not lines_gone or lines_gone.isdisjoint(line_templates(line))]
+    if not gone and not paired:
+        return "\n".join(lines[k] for k in stays), len(lines) - len(stays), 0
     parts = [BREAK.split(line) for line in lines]
     templates = sentence_templates([p[::2] for p in parts])
-    stays = [k for k, line in enumerate(lines) if not gone or gone.isdisjoint(line_templates(line))]
     places = [(k, j) for k in stays for j in range(len(templates[k]))]
     found = [templates[k][j] for k, j in places]
-    words = [len(parts[k][2 * j].split()) for k, j in places]
+    words = [len(parts[k][2 * j].split()) if t in gone or t in paired else 0 for (k, j), t in zip(places, found)]
     cut: set[int] = set()
     for among, least in ((gone | paired, PAIR_PASSAGE), (gone, PASSAGE)):
         for start, end in passages(found, words, among, least):
@@ -133,46 +148,51 @@ def without_recurring(text: str, gone: set[int], paired: set[int]) -> tuple[str,
 
 
 def template_rows(keyed: DataFrame) -> DataFrame:
-    """(key, template, sentence, beside, sketch): each document's templates, and what tells unlike documents apart.
+    """(key, template, beside, sketch): each document's templates, and what tells unlike documents apart.
 
-    ``beside`` is the leaf of the document's longest other line. Copies of one document agree in it, edited
-    ones in most; documents that merely share a line do not. The document's sketch stands in its first row.
+    ``beside`` is the leaf of the document's longest other line; it is null for the template of a sentence.
+    Copies of one document agree in it, edited ones in most; documents that merely share a line do not. A
+    document's sketch stands in a row of its own, without a template.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, templates, sentence, beside, sketches = [], [], [], [], []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            line_counts, sentence_counts, of_lines, of_sentences, beside = [], [], [], [], []
+            for text in batch.column(1).to_pylist():
                 every = (text or "").split("\n")
                 lines = set(every)
                 longest = sorted(lines, key=lambda x: (-len(x), x))[:2]
                 leaf = [xxhash.xxh3_64_intdigest(" ".join(x.split(None, LEADING)[:LEADING])) - (1 << 63) for x in longest]
+                before = len(of_lines)
                 for line in lines:
                     found = line_templates(line)
-                    templates += found
+                    of_lines += found
                     beside += [leaf[-1] if line == longest[0] else leaf[0]] * len(found)
-                    sentence += [False] * len(found)
+                line_counts.append(len(of_lines) - before)
                 inner = {t for found in sentence_templates([BREAK.split(line)[::2] for line in every]) for t in found}
                 inner.discard(None)
-                templates += inner
-                beside += [0] * len(inner)
-                sentence += [True] * len(inner)
-                if len(templates) > len(keys):
-                    sketches += [sketch(text), *[None] * (len(templates) - len(keys) - 1)]
-                    keys += [key] * (len(templates) - len(keys))
-            longs = [pa.array(np.array(x, np.int64)) for x in (keys, templates, beside)]
-            arrays = [*longs[:2], pa.array(sentence, pa.bool_()), longs[2], pa.array(sketches, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(arrays, ["key", "template", "sentence", "beside", "sketch"])
-
-    return keyed.select("_key", "text").mapInArrow(parse, "key long, template long, sentence boolean, beside long, sketch array<int>")
-
-
-def held_by_unlike(rows: DataFrame, shared: DataFrame) -> DataFrame:
+                of_sentences += inner
+                sentence_counts.append(len(inner))
+            keys = batch.column(0).to_numpy()
+            none = lambda n, kind: pa.nulls(n, kind)
+            sketch_kind = pa.list_(pa.int32())
+            made = [
+                (np.repeat(keys, line_counts), pa.array(of_lines, pa.int64()), pa.array(beside, pa.int64()), none(len(of_lines), sketch_kind)),
+                (np.repeat(keys, sentence_counts), pa.array(of_sentences, pa.int64()), none(len(of_sentences), pa.int64()), none(len(of_sentences), sketch_kind)),
+                (keys, none(len(keys), pa.int64()), none(len(keys), pa.int64()), sketches(pc.fill_null(batch.column(1), "").cast(pa.binary()).to_pylist())),
+            ]
+            for key, *columns in made:
+                yield pa.RecordBatch.from_arrays([pa.array(key), *columns], ["key", "template", "beside", "sketch"])
+
+    return keyed.select("_key", "text").mapInArrow(parse, "key long, template long, beside long, sketch array<int>")
+
+
+def held_by_unlike(rows: DataFrame, sketched: DataFrame, shared: DataFrame) -> DataFrame:
     """(template) of those in ``shared`` (template, first) that unlike documents hold.
 
     Each document is compared with the first one that holds the template, and each such pair once.
     """
-    sketches = rows.where(F.col("sketch").isNotNull()).select("key", "sketch").dropDuplicates(["key"])
+    sketches = sketched.where(F.col("sketch").isNotNull()).select("key", "sketch").dropDuplicates(["key"])
     held = stored(rows.select("template", "key").join(shared, "template").where(F.col("key") != F.col("first")))
     first = sketches.select(F.col("key").alias("first"), F.col("sketch").alias("first_sketch"))
     pairs = held.select("key", "first").distinct().join(sketches, "key").join(first, "first")
@@ -190,45 +210,51 @@ def drop_recurring_lines(
     sentence's template recurs if two unlike documents hold it; a run of such sentences is a passage, over
     line ends too. It may be shorter if ``least_sharing`` documents hold its sentences. Whole copies of a
     document, edited ones too, thus keep their text. Every document stays, with an empty text if nothing is
-    left. Null texts stay null. Lines of fewer than three tokens go only within passages. Other columns pass
-    through; ``n_chars``, if there, follows the text.
+    left. Null texts stay null. Lines of fewer than three tokens go only within passages. Very long texts are
+    parsed whole, repeated rows count as one document, and an empty table stays empty. Other columns pass
+    through, whatever their names, but for two of the added names, which are replaced; ``n_chars``, if there,
+    follows the text.
     """
-    names = documents.columns
-    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
-    rows = stored(template_rows(keyed))
+    names = [c for c in documents.columns if c.lower() not in ("lines_dropped", "passages_dropped")]
+    keyed = documents.select(others(documents.select([F.col(f"`{c}`") for c in names]), "text"), "text", F.xxhash64("doc_id", "text").alias("_key"))
+    every = stored(template_rows(keyed))
+    rows = every.where("template IS NOT NULL").select("key", "template", "beside")
     ends = [F.min("key").alias("first"), F.max("key").alias("last")]
-    sides = rows.groupBy("template", "sentence", "beside").agg(F.count("*").alias("n"), *ends)
-    found = sides.groupBy("template", "sentence").agg(
+    sides = rows.where("beside IS NOT NULL").groupBy("template", "beside").agg(F.count("*").alias("n"), *ends)
+    lines = sides.groupBy("template").agg(
         F.sum("n").alias("documents"), F.count("*").alias("sides"), F.min("first").alias("first"), F.max("last").alias("last")
     )
-    enough = F.col("documents") >= F.when(F.col("sentence"), 2).otherwise(least_documents)
-    beside = ~F.col("sentence") & (F.col("sides") >= F.greatest(F.lit(2), least_unlike * F.col("documents")))
-    paired = F.col("sentence") & (F.col("documents") < least_sharing)
-    shared = stored(found.where(enough & (F.col("first") < F.col("last"))).select("template", "first", beside.alias("beside"), paired.alias("paired")))
-    unlike = held_by_unlike(rows, shared.where(~F.col("beside")).select("template", "first"))
+    beside = F.col("sides") >= F.greatest(F.lit(2), least_unlike * F.col("documents"))
+    lines = lines.where(F.col("documents") >= least_documents).select("template", "first", "last", beside.alias("beside"), F.lit("line").alias("kind"))
+    sentences = rows.where("beside IS NULL").groupBy("template").agg(F.count("*").alias("documents"), *ends).where("documents > 1")
+    paired = F.when(F.col("documents") < least_sharing, "pair").otherwise("sentence")
+    sentences = sentences.select("template", "first", "last", F.lit(False).alias("beside"), paired.alias("kind"))
+    shared = stored(lines.union(sentences).where("first < last").drop("last"))
+    unlike = held_by_unlike(rows, every, shared.where(~F.col("beside")).select("template", "first"))
     recurring = stored(
-        shared.where("beside").select("template", "paired").union(shared.join(unlike, "template", "left_semi").select("template", "paired"))
+        shared.where("beside").select("template", "kind").union(shared.join(unlike, "template", "left_semi").select("template", "kind"))
     )
-    marks = [F.collect_set(F.when(F.col("paired") == p, F.col("template"))).alias(n) for p, n in ((False, "_gone"), (True, "_paired"))]
+    marks = [F.collect_set(F.when(F.col("kind") == kind, F.col("template"))).alias(kind) for kind in ("line", "sentence", "pair")]
     marked = rows.select("key", "template").join(recurring, "template").groupBy(F.col("key").alias("_key")).agg(*marks)
-    joined = keyed.select("_key", *names).join(marked.hint("merge"), "_key", "left").drop("_key")
+    joined = keyed.join(marked.hint("merge"), "_key", "left").drop("_key")
+    marked_columns = ("line", "sentence", "pair")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             texts, counts, cuts = [], [], []
-            for text, gone, paired in zip(*(batch.column(n).to_pylist() for n in ("text", "_gone", "_paired"))):
+            for text, *gone in zip(*(batch.column(n).to_pylist() for n in ("text", *marked_columns))):
                 lines = runs = 0
-                if gone or paired:
-                    text, lines, runs = without_recurring(text, set(gone), set(paired))
+                if any(gone):
+                    text, lines, runs = without_recurring(text, *map(set, gone))
                 texts.append(text)
                 counts.append(lines)
                 cuts.append(runs)
-            columns = dict(zip(batch.schema.names, batch.columns)) | {"text": pa.array(texts, pa.string())}
-            if "n_chars" in columns:
-                columns["n_chars"] = pa.array([None if t is None else len(t) for t in texts], columns["n_chars"].type)
-            added = [pa.array(x, pa.int64()) for x in (counts, cuts)]
-            yield pa.RecordBatch.from_arrays([*(columns[n] for n in names), *added], [*names, "lines_dropped", "passages_dropped"])
+            added = [pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(cuts, pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *added], ["row", "text", "lines_dropped", "passages_dropped"])
 
     nothing = F.lit(0).cast("long")
-    schema = documents.withColumns({"lines_dropped": nothing, "passages_dropped": nothing}).schema
-    return joined.mapInArrow(drop, schema)
+    done = joined.mapInArrow(drop, keyed.select("row", "text", nothing.alias("lines_dropped"), nothing.alias("passages_dropped")).schema)
+    changed = {"text": F.col("text")}
+    if "n_chars" in names:
+        changed["n_chars"] = F.char_length("text").cast(documents.schema["n_chars"].dataType)
+    return done.select(*restored(names, **changed), "lines_dropped", "passages_dropped")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signoff.llm.common import count_words, running_start, stored
+from signoff.llm.common import count_words, others, restored, running_start, stored
 
 GOLDEN = 0.6180339887498949
 # Slots that one task ranks; the schedule is ranked in chunks of this many.
@@ -131,6 +131,6 @@ def repeat_documents(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3
     _, pieces = mixed_pieces(documents.select("doc_id", "source", "text"), weights, block)
     begins = pieces.where("first_word = 0").groupBy(F.col("_row._key").alias("_key"))
     times = begins.agg(F.ceil(F.count("*") / F.count_distinct("_row.copy")).cast("int").alias("_times"))
-    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "source", "text"))
-    repeated = keyed.join(times.hint("merge"), "_key").withColumn("_time", F.explode(F.sequence(F.lit(1), "_times")))
-    return repeated.select(*documents.columns)
+    keyed = documents.select(others(documents), F.xxhash64("doc_id", "source", "text").alias("_key"))
+    repeated = keyed.join(times.hint("merge"), "_key").select("row", F.explode(F.sequence(F.lit(1), "_times")))
+    return repeated.select(*restored(documents.columns))
