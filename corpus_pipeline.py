@@ -1,7 +1,8 @@
 """Builds a training corpus from raw documents, stage by stage.
 
 Each stage takes (spark, documents, folder of tables). Its result is written as Parquet and read back
-as the next stage's documents.
+as the next stage's documents. Stages take empty tables, null and very long texts and repeated rows. All but
+the last keep every column as it is, whatever its name, but for those they say they change.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signoff.llm.common import stored, table
+from signoff.llm.common import others, restored, stored, table
 from signoff.llm.jobs import tokenizer_file
 from signoff.llm.language_evidence import document_languages
 from signoff.llm.line_templates import drop_recurring_lines
@@ -19,14 +20,19 @@ from signoff.llm.source_schedule import repeat_documents
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents whose language is known with confidence; ``lang`` becomes that language."""
-    found = document_languages(docs).where("identified")
-    return found.withColumn("lang", F.col("language")).select(*docs.columns)
+    """Keeps documents whose language is known with confidence; ``lang`` becomes that language.
+
+    Documents without text have none and go.
+    """
+    found = document_languages(docs.select(others(docs, "text"), "text", "lang", "source")).where("identified")
+    return found.select(*restored(docs.columns, text=F.col("text"), lang=F.col("language")))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes lines that recur across documents out of every text. All documents stay."""
-    return drop_recurring_lines(docs).select(*docs.columns)
+    """Takes lines and passages that recur across documents out of every text. All documents stay."""
+    n_chars = ["n_chars"] if "n_chars" in docs.columns else []
+    done = drop_recurring_lines(docs.select(others(docs, "text", *n_chars), "doc_id", "text", *n_chars))
+    return done.select(*restored(docs.columns, **{c: F.col(c) for c in ("text", *n_chars)}))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,12 +40,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Ids may repeat or be null, so every row has a key of its own here.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    rows = stored(docs.select(others(docs), "doc_id", "text", F.monotonically_increasing_id().alias("_row")))
     groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
     members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     kept = members.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")).select("_row")
-    return rows.join(kept.hint("merge"), "_row", "left_semi").select(*docs.columns)
+    return rows.join(kept.hint("merge"), "_row", "left_semi").select(*restored(docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
