@@ -46,9 +46,10 @@ def format_chats(turns: DataFrame) -> DataFrame:
     """One row per chat: ``formatted``, ``attachments`` in order and ``attachment_tokens``.
 
     ``turns`` has conv_id, turn, role and ``parts`` (:data:`PARTS`). A chat's turns follow ``turn``;
-    equal turns follow role and parts, so that reruns agree. A null role or text counts as empty and a
+    equal turns follow role and parts, so that reruns agree. A null role, text or list of parts counts as empty and a
     null conv_id is a chat of its own. A chat is one string, so its turns meet in one row.
     """
+    turns = turns.withColumn("parts", F.coalesce("parts", F.array().cast(PARTS)))
     other = F.filter("parts", lambda p: F.coalesce(p["type"], F.lit("text")) != "text")
     shown = F.transform(
         "parts",

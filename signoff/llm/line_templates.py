@@ -40,33 +40,40 @@ PAIR_PASSAGE = 30
 SKETCH, SHINGLE = 128, 16
 # Documents that share a smaller part of all their shingles are unlike; edited copies share more.
 LIKE = 0.42
+# Documents and bytes of text that are parsed at once; a longer text is parsed alone.
+SLICE_DOCUMENTS, SLICE_BYTES = 1000, 4 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def line_templates(line: str) -> list[int]:
     """Hashes of the templates that a line fits; none if it is shorter than the leading tokens."""
     tokens = (FIELD.sub("*", line) if DIGIT.search(line) else line).split()
-    if len(tokens) < LEADING:
+    n = len(tokens)
+    if n < LEADING:
         return []
-    shapes = [tokens]
-    if len(tokens) >= GENERALISED:
-        half = (LEADING + len(tokens)) // 2
-        shapes += [tokens[:half] + ["<second>"], tokens[:LEADING] + ["<first>"] + tokens[half:]]
-    return [xxhash.xxh3_64_intdigest(f"{len(tokens)} {' '.join(s)}") - (1 << 63) for s in shapes]
+    hashed = xxhash.xxh3_64_intdigest
+    if n < GENERALISED:
+        return [hashed(f"{n} {' '.join(tokens)}") - (1 << 63)]
+    half = (LEADING + n) // 2
+    first, second = " ".join(tokens[:half]), " ".join(tokens[half:])
+    shapes = f"{n} {first} {second}", f"{n} {first} <second>", f"{n} {' '.join(tokens[:LEADING])} <first> {second}"
+    return [hashed(s) - (1 << 63) for s in shapes]
 
 
 def sentence_templates(parts: list[list[str]]) -> list[list[int | None]]:
     """Hashes of the templates of a text's sentences, given line by line; none for a blank."""
     before, out = "", []
+    held, hashed = False, xxhash.xxh3_64_intdigest  # whether the sentence before may hold digits
     for sentences in parts:
         found: list[int | None] = []
+        digits = bool(DIGIT.search("".join(sentences)))
         for sentence in sentences:
             if not sentence or sentence.isspace():
                 found.append(None)
                 continue
             whole = sentence if sentence.count(" ") >= SENTENCE - 1 else f"{before}\n{sentence}"
-            found.append(xxhash.xxh3_64_intdigest(FIELD.sub("*", whole) if DIGIT.search(whole) else whole, seed=1) - (1 << 63))
-            before = sentence
+            found.append(hashed(FIELD.sub("*", whole) if digits or held else whole, seed=1) - (1 << 63))
+            before, held = sentence, digits
         out.append(found)
     return out
 
@@ -156,7 +163,7 @@ def template_rows(keyed: DataFrame) -> DataFrame:
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", SLICE_DOCUMENTS, SLICE_BYTES)):
             line_counts, sentence_counts, of_lines, of_sentences, beside = [], [], [], [], []
             for text in batch.column(1).to_pylist():
                 every = (text or "").split("\n")
@@ -240,7 +247,7 @@ def drop_recurring_lines(
     marked_columns = ("line", "sentence", "pair")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", SLICE_DOCUMENTS, SLICE_BYTES)):
             texts, counts, cuts = [], [], []
             for text, *gone in zip(*(batch.column(n).to_pylist() for n in ("text", *marked_columns))):
                 lines = runs = 0

@@ -73,24 +73,38 @@ def cells_for_recall(vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray],
 def linked_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.98) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row: how many others are as similar as ``cosine``.
 
-    Equal vectors are compared once and counted each. Vectors that are null or zero, hold null or
-    non-finite parts, or have another length than most, link with nothing; so do rows without an id.
+    Vectors of each length have an index of their own. Equal vectors are compared once and counted each, so
+    repeated rows link with one another. Vectors that are null, empty or zero, or hold null or non-finite
+    parts, link with nothing; so do rows without an id. Other columns are ignored, and an empty table gives
+    an empty result.
     """
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
-    lengths = rows.where("vec_id is not null and size(v) > 1").groupBy(F.size("v").alias("d")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "d").first()
-    length = lengths["d"] if lengths else 0
-    usable = (F.size("v") == length) & F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists("v", lambda x: x != 0)
-    good = rows.where(F.col("vec_id").isNotNull() & usable)
+    rows = vectors.select("vec_id", F.col("embedding").alias("v"))
+    finite = F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    usable = F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("v", lambda x: x != 0), F.lit(False))
+    alone = rows.where(~usable)
+    found = alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
+    good = rows.where(usable)
+    for r in good.select(F.size("v").alias("length")).distinct().orderBy("length").collect():
+        same = good.where(F.size("v") == r["length"])
+        if r["length"] == 1:  # the index halves its vectors; a zero changes no cosine
+            same = same.withColumn("v", F.concat("v", F.array(F.lit(0.0))))
+        found = found.union(links_of_length(same, max(2, r["length"]), cosine, recall))
+    return found
+
+
+def links_of_length(good: DataFrame, length: int, cosine: float, recall: float) -> DataFrame:
+    """The same for usable vectors ``v`` of one length."""
     distinct = stored(good.groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     n = distinct.count()
-    nothing = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
-    if not n:
-        return nothing
-
     unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
-    scaled = lambda x: unit(x / np.abs(x).max(axis=1, keepdims=True))  # squares of very large or small parts stay finite
+
+    def scaled(x: np.ndarray) -> np.ndarray:
+        """Unit vectors in double precision; squares of very large or small parts stay finite."""
+        x = x.astype(np.float64).reshape(-1, length)
+        return unit(x / np.abs(x).max(axis=1, keepdims=True))
+
     sample = distinct.select("v").sample(min(1.0, TRAINING_VECTORS / n), seed=2).toArrow().column("v").combine_chunks()
-    sample = scaled(sample.flatten().to_numpy().reshape(-1, length)) if len(sample) else np.eye(length)[:1]
+    sample = scaled(sample.flatten().to_numpy()) if len(sample) else np.eye(length)[:1]
     codes, half = max(2, min(1024, math.isqrt(n // CELL_VECTORS))), length // 2
     books = codebook(sample[:, :half], codes), codebook(sample[:, half:], codes)
     visits = cells_for_recall(sample[:2000], books, cosine, recall)
@@ -99,12 +113,14 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.9
         for batch in batches:
             for at in range(0, batch.num_rows, VISITORS):
                 part = batch.slice(at, VISITORS)
-                x = scaled(part.column("v").flatten().to_numpy().reshape(-1, length))
-                near = nearest_cells(x, books, visits)
-                lists = lambda a, t: pa.ListArray.from_arrays(pa.array(np.arange(len(a) + 1) * a.shape[1], pa.int32()), pa.array(a.ravel(), t))
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("copies"), lists(x, pa.float64()), lists(near, pa.int64())], ["id", "copies", "v", "cells"])
-
-    placed = stored(distinct.select("id", "copies", "v").mapInArrow(assign, "id long, copies long, v array<double>, cells array<long>"))
+                near = nearest_cells(scaled(part.column("v").flatten().to_numpy()), books, visits)
+                ends = pa.array(np.arange(len(near) + 1) * near.shape[1], pa.int32())
+                cells = pa.ListArray.from_arrays(ends, pa.array(near.ravel(), pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns, cells], ["id", "copies", "v", "cells"])
+
+    # Vectors travel as they were given, often in single precision, and are scaled where they are compared.
+    columns = distinct.select("id", "copies", "v")
+    placed = stored(columns.mapInArrow(assign, columns.withColumn("cells", F.lit(None).cast("array<int>")).schema))
     home = F.get("cells", F.lit(0))
     blocks = placed.groupBy(home.alias("cell")).agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
     # Stored vectors are dealt over their cell's blocks, and each visitor goes to all of them.
@@ -118,7 +134,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.9
         for batch in batches:
             keys, visitor = batch.column("key").to_numpy(), batch.column("visitor").to_numpy()
             ids, copies = batch.column("id").to_numpy(), batch.column("copies").to_numpy()
-            x = batch.column("v").flatten().to_numpy().reshape(-1, length)
+            x = scaled(batch.column("v").flatten().to_numpy())
             near = batch.column("cells").flatten().to_numpy().reshape(len(ids), -1)
             change = np.flatnonzero((np.diff(keys) != 0) | (np.diff(visitor) != 0)) + 1
             for a, b in zip([0, *change], [*change, len(ids)]):
@@ -153,8 +169,6 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.9
     known = distinct.join(counts, "id", "left").join(groups, "id", "left").select(
         F.col("v").alias("w"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "id").alias("component")
     )
-    alone = rows.where(~(F.col("vec_id").isNotNull() & F.coalesce(usable, F.lit(False))))
-    linked = good.join(known, F.col("v") == F.col("w")).select(
+    return good.join(known, F.col("v") == F.col("w")).select(
         "vec_id", F.col("n").alias("n_links"), F.col("component").alias("component_id"), (F.col("vec_id") == F.col("component")).alias("kept")
     )
-    return linked.union(alone.select("vec_id", F.lit(0).cast("long"), "vec_id", F.col("vec_id").isNotNull()))

@@ -114,16 +114,19 @@ def test_damaged_payload_stops_the_read(spark):
 
 
 def brute_vectors(rows, cosine):
-    good = {k: np.array(v, float) for k, v in rows if v is not None and None not in v and np.isfinite(np.array(v, float)).all() and any(v) and len(v) == 16}
-    ids = list(good)
-    x = np.stack([good[k] / np.linalg.norm(good[k]) for k in ids])
-    link = x @ x.T >= cosine
-    np.fill_diagonal(link, False)
-    label = np.array(ids)
-    for _ in ids:
-        label = np.minimum(label, np.where(link, label, 10**9).min(axis=1))
+    """{id: (links, smallest id reachable)}; only vectors of equal length are compared."""
+    good = {k: np.array(v, float) for k, v in rows if v and None not in v and np.isfinite(np.array(v, float)).all() and any(v)}
     out = {k: (0, k) for k, _ in rows}
-    return out | {k: (int(n), int(m)) for k, n, m in zip(ids, link.sum(1), label)}
+    for length in {len(v) for v in good.values()}:
+        ids = [k for k, v in good.items() if len(v) == length]
+        x = np.stack([good[k] / np.linalg.norm(good[k]) for k in ids])
+        link = x @ x.T >= cosine
+        np.fill_diagonal(link, False)
+        label = np.array(ids)
+        for _ in ids:
+            label = np.minimum(label, np.where(link, label, 10**9).min(axis=1))
+        out |= {k: (int(n), int(m)) for k, n, m in zip(ids, link.sum(1), label)}
+    return out
 
 
 @pytest.mark.parametrize("block", [2048, 32])
@@ -136,13 +139,18 @@ def test_vector_links_against_brute_force(spark, monkeypatch, block):
     rows = [(k, v.tolist()) for k, v in enumerate(x)]
     rows += [(900 + k, x[5].tolist()) for k in range(4)]
     rows += [(950, None), (951, [0.0] * 16), (952, [None] + [1.0] * 15), (953, [float("nan")] + [1.0] * 15), (954, [float("inf")] * 16), (955, [1.0, 2.0]), (956, [])]
+    rows += [(960, [1.0]), (961, [2.0]), (962, [-3.0]), (963, [2.0, 4.0]), (964, [-1.0, 2.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in multi_index.linked_vectors(table).collect()}
+    result = multi_index.linked_vectors(table).collect()
+    assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in result)
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in result}
     want = brute_vectors(rows, 0.95)
     assert found.keys() == want.keys()
     assert all(found[k][0] <= want[k][0] for k in want)
     assert sum(n for n, _ in found.values()) >= 0.9 * sum(n for n, _ in want.values())
-    assert all(found[k] == (0, k) for k in range(950, 957))
+    assert all(found[k] == want[k] for k in want if k >= 950) and found[961] == (1, 960) and found[963] == (1, 955)
+    # A pair that the index misses can split a group, but few are missed.
+    assert sum(found[k][1] == want[k][1] for k in want) >= 0.9 * len(want)
     assert multi_index.linked_vectors(table.limit(0)).count() == 0
 
 
@@ -169,7 +177,7 @@ def test_chats_read_back_what_was_written(spark):
 
 def test_typed_parts_become_ordered_placeholders(spark):
     parts = [("text", "See ", None), ("image", None, "s3://b/1.png"), ("text", " and ", None), ("audio", None, "s3://b/2.ogg"), ("document", None, None), (None, "!", None)]
-    table = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "assistant", [])], f"conv_id long, turn long, role string, parts {chat_parts.PARTS}")
+    table = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "assistant", None)], f"conv_id long, turn long, role string, parts {chat_parts.PARTS}")
     chat = chat_parts.format_chats(table).first()
     assert chat["formatted"] == "<|role user|>See <|attached image|> and <|attached audio|><|attached document|>!<|end|><|role assistant|><|end|>"
     assert [tuple(a) for a in chat["attachments"]] == [("image", "s3://b/1.png"), ("audio", "s3://b/2.ogg"), ("document", None)]
