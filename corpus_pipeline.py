@@ -40,12 +40,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Ids may repeat or be null, so every row has a key of its own here.
     """
-    rows = stored(docs.select(others(docs), "doc_id", "text", F.monotonically_increasing_id().alias("_row")))
+    rows = stored(docs.select(others(docs, "text"), "doc_id", "text", F.monotonically_increasing_id().alias("_row")))
     groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
     members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     kept = members.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")).select("_row")
-    return rows.join(kept.hint("merge"), "_row", "left_semi").select(*restored(docs.columns))
+    return rows.join(kept.hint("merge"), "_row", "left_semi").select(*restored(docs.columns, text=F.col("text")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
