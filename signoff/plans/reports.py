@@ -200,7 +200,9 @@ def approval_readiness_report(
         C.field_presence("environment", sentinel).alias("location"),
     ]
     if with_row_key:
-        out.append(F.xxhash64(*APPROVAL_SCOPE_COLUMNS, "manager_account").alias("row_key"))
+        # The hash skips NULLs, so where they stand is hashed as well.
+        key = [*APPROVAL_SCOPE_COLUMNS, "manager_account"]
+        out.append(F.xxhash64(*key, *[F.col(c).isNull() for c in key]).alias("row_key"))
     return joined.select(*out)
 
 
