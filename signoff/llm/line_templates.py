@@ -40,6 +40,8 @@ PAIR_PASSAGE = 30
 SKETCH, SHINGLE = 128, 16
 # Documents that share a smaller part of all their shingles are unlike; edited copies share more.
 LIKE = 0.42
+# Parts that the documents compared with one and the same document are dealt over.
+PARTS = 64
 # Documents and bytes of text that are parsed at once; a longer text is parsed alone.
 SLICE_DOCUMENTS, SLICE_BYTES = 1000, 4 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -87,15 +89,18 @@ def sketches(texts: list[bytes]) -> pa.Array:
     data = np.frombuffer(b" " + gap.join(texts) + gap, np.uint8)
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     blank = data[:-SHINGLE] <= 32
-    starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
+    starts = np.flatnonzero(blank[:-1] > blank[1:]) + 1
     h = words[starts] * MIX
     h = ((h ^ (h >> np.uint64(29))) + words[starts + 8]) * MIX
     h = ((h ^ (h >> np.uint64(32))) * MIX >> np.uint64(33)).astype(np.int32)
     ends = np.cumsum([len(t) + len(gap) for t in texts])
-    both = np.unique(np.searchsorted(ends, starts, side="right") << 32 | h.astype(np.int64) + (1 << 31))
-    text = both >> 32
-    kept = np.arange(len(both)) - np.searchsorted(text, text) < SKETCH
-    sizes = np.bincount(text[kept], minlength=len(texts))
+    text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, ends), prepend=0))
+    # Sorting and dropping repeats takes a tenth of the time of np.unique here.
+    both = np.sort(text << 32 | h.astype(np.int64) + (1 << 31))
+    both = both[np.diff(both, prepend=-1) != 0]
+    sizes = np.bincount(both >> 32, minlength=len(texts))
+    kept = np.arange(len(both)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < SKETCH
+    sizes = np.minimum(sizes, SKETCH)
     values = pa.array(((both[kept] & (2**32 - 1)) - (1 << 31)).astype(np.int32))
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
 
@@ -197,12 +202,15 @@ def template_rows(keyed: DataFrame) -> DataFrame:
 def held_by_unlike(rows: DataFrame, sketched: DataFrame, shared: DataFrame) -> DataFrame:
     """(template) of those in ``shared`` (template, first) that unlike documents hold.
 
-    Each document is compared with the first one that holds the template, and each such pair once.
+    Each document is compared with the first one that holds the template, and each such pair once. The
+    documents compared with one that very many share a template with are dealt over several tasks.
     """
     sketches = sketched.where(F.col("sketch").isNotNull()).select("key", "sketch").dropDuplicates(["key"])
     held = stored(rows.select("template", "key").join(shared, "template").where(F.col("key") != F.col("first")))
+    pairs = held.select("key", "first", F.pmod("key", F.lit(PARTS)).alias("part")).distinct()
     first = sketches.select(F.col("key").alias("first"), F.col("sketch").alias("first_sketch"))
-    pairs = held.select("key", "first").distinct().join(sketches, "key").join(first, "first")
+    first = pairs.select("first", "part").distinct().join(first, "first")
+    pairs = pairs.join(sketches, "key").join(first, ["first", "part"])
     unlike = pairs.where(likeness(F.col("sketch"), F.col("first_sketch")) < LIKE).select("key", "first")
     return held.join(unlike, ["key", "first"], "left_semi").select("template").distinct()
 
