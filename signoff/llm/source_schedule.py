@@ -16,6 +16,9 @@ from signoff.llm.common import count_words, others, restored, running_start, sto
 GOLDEN = 0.6180339887498949
 # Slots that one task ranks; the schedule is ranked in chunks of this many.
 CHUNK = 1 << 16
+# Equal cells of the unit line, by which points find the source whose stretch they fall in. A power of two, so
+# that scaling is exact.
+CELLS = 1 << 10
 
 
 def capped_targets(sizes: list[int], weights: list[float], total: float, most: float = 3.0) -> list[float]:
@@ -40,7 +43,8 @@ def capped_targets(sizes: list[int], weights: list[float], total: float, most: f
 def source_targets(sized: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     """One row per source: ``source``, ``source_size``, ``target`` and its stretch ``low``..``high`` of the unit line.
 
-    The list of sources is read by the driver, a row each.
+    The driver reads the list of sources, a row each, and writes it as a table, so that joins with it are
+    planned by its true size.
     """
     rows = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
     rows.sort(key=lambda r: (r["source"] is None, r["source"] or ""))  # strings compare by code point
@@ -50,7 +54,7 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     for r, words in zip(rows, target):
         out.append((r["source"], r["size"], words, round(words), at, at + words / total))
         at += words / total
-    return sized.sparkSession.createDataFrame(out, "source string, source_size long, target double, quota long, low double, high double")
+    return stored(sized.sparkSession.createDataFrame(out, "source string, source_size long, target double, quota long, low double, high double"))
 
 
 def slot_schedule(targets: DataFrame, total: int, block: int) -> DataFrame:
@@ -62,7 +66,9 @@ def slot_schedule(targets: DataFrame, total: int, block: int) -> DataFrame:
     spark = targets.sparkSession
     slots = total // block
     point = spark.range(slots).select(F.col("id").alias("slot"), (F.col("id") * F.lit(GOLDEN) % 1.0).alias("point"))
-    drawn = point.join(F.broadcast(targets), (F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
+    point = point.withColumn("cell", F.floor(F.col("point") * CELLS))
+    stretches = targets.select("source", "quota", "low", "high", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))).alias("cell"))
+    drawn = point.join(stretches, "cell").where((F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
     drawn = drawn.select("slot", "source", "quota", F.floor(F.col("slot") / CHUNK).alias("chunk"))
     counts = drawn.groupBy("source", "quota", "chunk").agg(F.count("*").alias("n"))
     before = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,7 +102,7 @@ def mixed_pieces(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), b
     targets = source_targets(sized, weights)
     total = sized.agg(F.sum("size")).first()[0] or 0
     placed = running_start(sized.where("size > 0").select("_row", "source", "size"), ["source"], ["_row"], F.col("size"), "at")
-    placed = placed.join(F.broadcast(targets.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")))
+    placed = placed.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
     turns = placed.withColumn("turn", F.explode(F.sequence(F.lit(0), F.floor(F.col("quota") / F.col("source_size")))))
     start: Column = F.col("turn") * F.col("source_size") + F.col("at")
     spans = turns.select("_row", "source", start.alias("start"), F.least(start + F.col("size"), "quota").alias("end")).where("start < end")
@@ -107,7 +113,7 @@ def mixed_pieces(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), b
         "_row", "slot", (low - F.col("start")).alias("first_word"), (high - low).alias("words")
     )
     figures = targets.select(F.col("source").alias("of"), "source_size", "target")
-    return sized.join(F.broadcast(figures), F.col("source").eqNullSafe(F.col("of"))).drop("of", "_key"), pieces
+    return sized.join(figures, F.col("source").eqNullSafe(F.col("of"))).drop("of", "_key"), pieces
 
 
 def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), block: int = 4096) -> DataFrame:
