@@ -26,9 +26,9 @@ from signoff.llm.common import running_start, stored
 from signoff.llm.terms import slices
 
 # Words that a worker keeps the ids of, at some 25 bytes each; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 500_000
 # Documents and bytes of text that are encoded at once; a longer text is encoded alone.
-SLICE_DOCUMENTS, SLICE_BYTES = 4000, 12 << 20
+SLICE_DOCUMENTS, SLICE_BYTES = 1000, 2 << 20
 STOPS = ".,;:!?"
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signoff.llm.common import components, linked_roots, runs_of, stored
+from signoff.llm.terms import slices
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ROWS_PER_BAND = 5
@@ -26,6 +27,8 @@ MISSED = 1e-7
 FANOUT = 8
 # Texts and shingles that one tree holds; a larger group is dealt over several trees.
 TREE_TEXTS, TREE_SHINGLES = 1024, 2_000_000
+# Documents and bytes of text that are sketched at once; a longer text is sketched alone.
+SLICE_DOCUMENTS, SLICE_BYTES = 1000, 2 << 20
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -53,7 +56,7 @@ def sketches(documents: DataFrame, words: int, threshold: float) -> DataFrame:
     odd |= np.uint32(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text", SLICE_DOCUMENTS, SLICE_BYTES)):
             n, lo, hi, keys = [], [], [], []
             for text in batch.column(1).to_pylist():
                 s = shingle_set(text, words)
