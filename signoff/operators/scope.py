@@ -129,6 +129,25 @@ def distinct_request_snapshots(requests: DataFrame) -> DataFrame:
     return requests.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).select(*cols, "copies")
 
 
+def newest_extracts(keys: DataFrame) -> DataFrame:
+    """Per request the id and time of its latest extract, ties going to the largest id; ``snapshots`` counts its extracts.
+
+    ``keys`` has a row (pr_id, extract_id, extract_date_time) for every extract, without copies.
+    """
+    last = F.max(F.struct("extract_date_time", "extract_id")).alias("_last")
+    return keys.groupBy("pr_id").agg(last, F.count("*").alias("snapshots")).select("pr_id", "_last.*", "snapshots")
+
+
+def current_extracts(extracts: DataFrame) -> DataFrame:
+    """Per request its latest extract, unchanged, and how many extracts it had.
+
+    The arrival order does not matter and extracts that are sent again change nothing.
+    """
+    extracts = extracts.dropDuplicates(["pr_id", "extract_id"])
+    newest = newest_extracts(extracts.select("pr_id", "extract_id", "extract_date_time")).drop("extract_date_time")
+    return extracts.join(newest, ["pr_id", "extract_id"]).select(*extracts.columns, "snapshots")
+
+
 def qualifying_links(tickets: DataFrame, policy: ApprovalPolicy = APPROVAL) -> DataFrame:
     """Ticket rows that link a request directly to a software component."""
     return tickets.filter(

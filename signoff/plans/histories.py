@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signoff.session import checkpoint_root, stable_name
+from signoff.operators.scope import newest_extracts
+from signoff.session import stable_name
 from signoff.sources.ingest import table_files
-from signoff.sources.kept import KeptTable
+from signoff.sources.kept import PART, SLOT, KeptTable
 from signoff.sources.tables import REQUEST_EXTRACTS, check_schema
 
 CURRENT = T.StructType([*REQUEST_EXTRACTS.fields, T.StructField("snapshots", T.LongType())])
@@ -27,23 +28,30 @@ def merge_extracts(table: KeptTable, extracts: DataFrame, files: dict[str, str]
     """Merge arriving extracts, in any order, into the table of current requests; returns the parts rewritten.
 
     The extract with the latest time is current, ties going to the largest id. An older one never replaces
-    it, and extracts that the table knows already change nothing.
+    it, and extracts that the table knows already change nothing. ``extracts`` is read several times.
     """
-    checkpoint_root(table.spark)
     known = table.rows().select("pr_id", "extract_id")
-    fresh = extracts.dropDuplicates(["pr_id", "extract_id"]).join(known, ["pr_id", "extract_id"], "left_anti")
-    return table.merge(fresh.select(*REQUEST_EXTRACTS.names).checkpoint(), _newest_first, files)
+    keys = extracts.groupBy("pr_id", "extract_id").agg(F.max("extract_date_time").alias("extract_date_time"))
+    fresh = keys.join(known, ["pr_id", "extract_id"], "left_anti")
+    return table.merge(fresh, lambda parts: merged_extracts(table, parts, extracts, fresh), files)
 
 
-def _newest_first(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    rows = stored.unionByName(arriving, allowMissingColumns=True)
-    newest = rows.groupBy("pr_id").agg(
-        F.max(F.struct("extract_date_time", "extract_id"))["extract_id"].alias("_newest"), F.count("*").alias("_count")
+def merged_extracts(table: KeptTable, parts: list[int], extracts: DataFrame, fresh: DataFrame) -> DataFrame:
+    """All rows of some parts after a merge of ``extracts``, of which the table doesn't know those in ``fresh``.
+
+    Which extract is current is settled on keys alone. Whole extracts move between tasks once, dealt by request
+    and id, and meet there with the mark of the current one and with their copies.
+    """
+    stored, keys = table.rows(parts), ["pr_id", "extract_id", "extract_date_time"]
+    rest = [c for c in REQUEST_EXTRACTS.names if c not in keys]
+    marks = newest_extracts(stored.select(*keys).unionByName(fresh.select(*keys)))
+    whole = extracts.where(table.part().isin(parts)).select(*keys, F.struct(*rest).alias("_rest"))
+    whole = whole.unionByName(stored.select(*keys, F.when(F.col("snapshots").isNotNull(), F.struct(*rest)).alias("_rest")))
+    rows = table.deal(whole.unionByName(marks, allowMissingColumns=True)).groupBy(PART, SLOT, "pr_id", "extract_id").agg(
+        F.max("extract_date_time").alias("extract_date_time"), F.max("snapshots").alias("snapshots"), F.first("_rest", ignorenulls=True).alias("_rest")
     )
-    keys = ["pr_id", "extract_id", "extract_date_time"]
-    current = F.col("extract_id") == F.col("_newest")
-    rest = [F.when(current, F.col(c)).alias(c) for c in REQUEST_EXTRACTS.names if c not in keys]
-    return rows.join(newest, "pr_id").select(*keys, *rest, F.when(current, F.col("_count")).alias("snapshots"))
+    current = F.col("snapshots").isNotNull()
+    return rows.select(PART, *keys, *[F.when(current, F.col("_rest")[c]).alias(c) for c in rest], "snapshots")
 
 
 def current_rows(table: KeptTable) -> DataFrame:

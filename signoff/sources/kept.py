@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from signoff.session import file_system, replace_file
 
-PART = "_part"
+PART, SLOT = "_part", "_slot"
 
 
 @dataclass(frozen=True)
@@ -52,17 +52,24 @@ class KeptTable:
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(*wanted) if wanted else self.spark.createDataFrame([], self.schema)
 
-    def merge(self, arriving: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], files: Mapping[str, str] | None = None) -> list[int]:
-        """Replace the parts that ``arriving`` touches by ``combine(their rows, arriving)``; returns these parts.
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their part and slot, which follow from the first two columns, dealt over tasks by both.
 
-        ``arriving`` is read more than once, so it should be cheap or written. ``files`` are recorded as merged.
+        What is then grouped by part, slot and these columns stays where it is, and can be written as it stands.
+        """
+        slot = F.pmod(F.xxhash64(*self.schema.names[:2]), F.lit(8)).cast("int")
+        return rows.withColumns({PART: self.part(), SLOT: slot}).repartition(PART, SLOT)
+
+    def merge(self, fresh: DataFrame, combine: Callable[[list[int]], DataFrame], files: Mapping[str, str] | None = None) -> list[int]:
+        """Replace the parts that the keys in ``fresh`` touch by ``combine(these parts)``; returns these parts.
+
+        ``combine`` gives all rows that the parts hold from now on, dealt by `deal`. ``files`` are recorded as merged.
         """
         # At most `parts` small numbers reach the driver.
-        touched = sorted(r[0] for r in arriving.select(self.part()).distinct().collect())
+        touched = sorted(r[0] for r in fresh.select(self.part()).distinct().collect())
         state, attempt = self._state(), f"{self.root}/data/{uuid.uuid4().hex}"
         if touched:
-            new = combine(self.rows(touched), arriving).select(*self.schema.names)
-            new.withColumn(PART, self.part()).repartition(PART, F.pmod(F.xxhash64(*self.schema.names[:2]), F.lit(8))).write.partitionBy(PART).parquet(attempt)
+            combine(touched).select(*self.schema.names, PART).write.partitionBy(PART).parquet(attempt)
             for p in touched:
                 folder = f"{attempt}/{PART}={p}"
                 fs, path = file_system(self.spark, folder)

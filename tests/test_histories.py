@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import os
 import random
+import re
 import tempfile
 
 import pytest
@@ -63,6 +64,19 @@ def test_only_touched_parts_are_rewritten(spark):
     assert {r["pr_id"]: (r["extract_id"], r["status"], r["snapshots"]) for r in histories.current_rows(table).collect()} == newest([*rows, late])
 
 
+def test_whole_extracts_move_between_tasks_once(spark):
+    table = histories.current_requests(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    histories.merge_extracts(table, frame(spark, "request_extracts", made_up_extracts(2)))
+    plans = []
+    combine = histories.merged_extracts
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(histories, "merged_extracts", lambda *a: plans.append(combine(*a)) or plans[-1])
+        histories.merge_extracts(table, frame(spark, "request_extracts", [extract(900, "PR3", 50)]))
+    steps = plans[0]._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
+    moved = [s for s in steps if re.match(r"\(\d+\) Exchange", s) and ("_rest#" in s or "description#" in s)]
+    assert len(moved) == 1
+
+
 def test_new_files_are_merged_and_refreshed_ones_begin_anew(spark):
     source, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), qualified(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     path = os.path.join(source, "request_extracts.parquet")
