@@ -11,6 +11,7 @@ carry per-key counts rather than raw rows.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,36 +22,34 @@ from signoff.policy import APPROVAL, REJECTION, ApprovalPolicy, RejectionPolicy
 from signoff.sources.tables import KEY_COLUMNS
 
 
+def child_rows_by_key(requests: DataFrame, tickets: DataFrame, documents: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per request key, NULL included: its rows in ``requests`` and in each child table.
+
+    Keys are short and compress well, so their bytes say little about the memory that counting them takes.
+    They are dealt over a fixed number of tasks, which adaptive execution does not merge into a few.
+    """
+    tables = {"requests": (requests, "pr_id"), "related_tickets": (tickets, "pr_id"), "work_documents": (documents, "pr_id"), "work_tasks": (tasks, "parent_id")}
+    rows = [df.select(F.col(key).alias("request_key"), F.lit(name).alias("_table")) for name, (df, key) in tables.items()]
+    width = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = reduce(DataFrame.unionByName, rows).repartition(width, "request_key")
+    return dealt.groupBy("request_key").agg(*[F.count_if(F.col("_table") == name).alias(name) for name in tables])
+
+
 def orphan_child_rows(requests: DataFrame, tickets: DataFrame, documents: DataFrame, tasks: DataFrame) -> DataFrame:
     """Child rows whose request key matches no request, counted per table and key (NULL is one key)."""
-    known = requests.select(F.col("pr_id").alias("_known")).distinct()
-    parts = []
-    for name, df, key in (
-        ("related_tickets", tickets, "pr_id"),
-        ("work_documents", documents, "pr_id"),
-        ("work_tasks", tasks, "parent_id"),
-    ):
-        counts = df.groupBy(F.col(key).alias("request_key")).agg(F.count(F.lit(1)).alias("orphan_rows"))
-        orphans = counts.join(known, counts["request_key"] == known["_known"], "left_anti")
-        parts.append(orphans.select(F.lit(name).alias("table_name"), "request_key", "orphan_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys = child_rows_by_key(requests, tickets, documents, tasks)
+    orphans = keys.where((F.col("requests") == 0) | F.col("request_key").isNull())
+    counts = [F.struct(F.lit(c).alias("table_name"), F.col(c).alias("orphan_rows")) for c in ("related_tickets", "work_documents", "work_tasks")]
+    found = orphans.select("request_key", F.explode(F.array(*counts)).alias("_found")).where("_found.orphan_rows > 0")
+    return found.select("_found.table_name", "request_key", "_found.orphan_rows")
 
 
 def request_child_counts(requests: DataFrame, tickets: DataFrame, documents: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per request: child rows in each table, and the rows a naive join of all three would make."""
-    base = requests.select("pr_id").distinct()
-
-    def counts(df: DataFrame, key: str, alias: str) -> DataFrame:
-        return df.groupBy(F.col(key).alias("pr_id")).agg(F.count(F.lit(1)).alias(alias))
-
-    joined = (
-        base.join(counts(tickets, "pr_id", "tickets"), "pr_id", "left")
-        .join(counts(documents, "pr_id", "documents"), "pr_id", "left")
-        .join(counts(tasks, "parent_id", "tasks"), "pr_id", "left")
-    )
+    keys = child_rows_by_key(requests, tickets, documents, tasks).where("requests > 0")
+    # A NULL key joins to nothing.
+    tables = {"tickets": "related_tickets", "documents": "work_documents", "tasks": "work_tasks"}
+    joined = keys.select(F.col("request_key").alias("pr_id"), *[F.when(F.col("request_key").isNotNull(), F.col(t)).alias(c) for c, t in tables.items()])
     n = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("tickets", "documents", "tasks")}
     product = F.greatest(n["tickets"], F.lit(1)) * F.greatest(n["documents"], F.lit(1)) * F.greatest(
         n["tasks"], F.lit(1)
