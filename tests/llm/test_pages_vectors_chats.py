@@ -56,6 +56,15 @@ def test_hosts_without_articles_keep_all_blocks(spark):
     assert found == {k: "\n".join([f"Head {k}", f"One {k} {words}".strip(), f"Two {k} {words}".strip(), f"item {k}", *["Said once"] * (k == 3)]) for k in range(6)}
 
 
+def test_repeated_parts_nest_in_a_slot_of_the_template(spark):
+    # Made-up pages: the headings are the same on all of them, and the steps differ in number and text.
+    step = "<div><p>Step {0} of {1}</p></div>"
+    body = "<div><b>Tools</b></div><section><h2>What to do</h2>{}<h2>That is all</h2></section>"
+    rows = [(k, f"http://g.example/{k}", f"<html><body>{body.format(''.join(step.format(i, k) for i in range(k % 3 + 1)))}</body></html>") for k in range(6)]
+    found = {r["page_id"]: r["text"] for r in html_template.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: "\n".join(["What to do", *[f"Step {i} of {k}" for i in range(k % 3 + 1)], "That is all"]) for k in range(6)}
+
+
 def test_names_around_the_text_do_not_drop_it():
     text, ad = "<p>The text of the page, which is long enough.</p>", '<div class="ad">Buy</div>'
     comments = '<div class="comments"><article class="comment"><p>Nice one, and longer than the text it is about, by far!</p></article></div>'
