@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from builders import document, frame
 from compare import spark_rows
 from conftest import sf_dir
@@ -88,6 +90,18 @@ def test_near_duplicates_of_one_boilerplate_match_brute_force(spark):
     assert len(expected) > 1000
 
 
+def test_pairs_of_a_text_with_many_copies_are_made_by_several_tasks(spark):
+    # One made-up notice, copied 3,000 times, and a near copy of it.
+    text = "Rejected: missing backout plan for the release"
+    rows = [document(doc_id=i, document_type="Rejection Notice", notice=text + " today" * (i == 0)) for i in range(3001)]
+    pairs = mining.notice_near_duplicates(frame(spark, "work_documents", rows))
+    made = pairs.groupBy(F.spark_partition_id(), "similarity").agg(F.count("*").alias("n"), F.countDistinct("doc_id_a", "doc_id_b").alias("unlike")).collect()
+    assert all(r["n"] == r["unlike"] for r in made)
+    exact = [r["n"] for r in made if r["similarity"] == 1]
+    assert sum(exact) == 3000 * 2999 // 2 and max(exact) < 0.7 * sum(exact)
+    assert sum(r["n"] for r in made) == sum(exact) + 3000
+
+
 def test_topics_separate_planted_reasons(spark):
     # Made-up notices around three planted reasons, each with varied filler words.
     rng = random.Random(3)
